@@ -56,14 +56,23 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "auditorium", *parts])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+_SHIPPED: set[int] = set()
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") and os.path.isabs(local_path(path))
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in local-mode Python workers.
+
+    On a cluster the package is deployed with ``--py-files`` (or installed on
+    every node); in local mode a zip of it is added once per context.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or id(sc) in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="auditorium-pyfiles-")
+    archive = shutil.make_archive(os.path.join(target, "auditorium"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -29,7 +29,10 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field is NULL and a quoted one is the empty string:
+    # the parser hands back ``nullValue`` for the former, so it is set to a
+    # character that never stands alone in a field, and ``emptyValue`` for the latter.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }

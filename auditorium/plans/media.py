@@ -139,3 +139,55 @@ def album_download_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or job_dir(spark, "album_download")
     return run_album_download(spark, load_manifest(spark, tables_dir), out_dir, fetcher)
 
+
+
+_LATEST_ALBUMS_SQL = """
+  SELECT owner_id, album_id, size FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner_id, album_id ORDER BY fetched_at DESC, size DESC) AS rn
+    FROM albums) WHERE rn = 1"""
+
+# DuckDB statement for photo-list requests per album.
+PHOTO_PAGE_PLAN_SQL = f"""
+WITH alb AS ({_LATEST_ALBUMS_SQL}),
+pages AS (SELECT owner_id, album_id, unnest(range(0, CAST(ceil(size / 1000.0) AS BIGINT))) AS i
+          FROM alb WHERE size > 0)
+SELECT owner_id, album_id, CAST(i AS INTEGER) AS page_index, CAST(i * 1000 AS BIGINT) AS request_offset,
+       1000 AS page_size
+FROM pages
+"""
+
+# DuckDB statement for the download-log summary per album and overall.
+FETCH_SUMMARY_SQL = f"""
+WITH alb AS ({_LATEST_ALBUMS_SQL}),
+photo AS (SELECT owner_id, album_id, photo_id, count(*) AS n, coalesce(bool_or(status = 'ok'), false) AS ok,
+                 count(*) FILTER (WHERE status IS NULL) AS interrupted
+          FROM download_attempts GROUP BY ALL),
+album AS (SELECT p.owner_id, p.album_id, CAST(any_value(a.size) AS BIGINT) AS declared, count(*) AS attempted,
+                 count(*) FILTER (WHERE p.ok) AS downloaded, sum(p.n) AS attempts, sum(p.interrupted) AS interrupted
+          FROM photo p LEFT JOIN alb a USING (owner_id, album_id) GROUP BY p.owner_id, p.album_id)
+SELECT owner_id, album_id, declared, attempted, downloaded, attempted - downloaded AS failed,
+       CAST(attempts AS BIGINT) AS attempts, CAST(interrupted AS BIGINT) AS interrupted FROM album
+UNION ALL
+SELECT NULL, NULL, CAST(sum(declared) AS BIGINT), CAST(sum(attempted) AS BIGINT), CAST(sum(downloaded) AS BIGINT),
+       CAST(sum(attempted) - sum(downloaded) AS BIGINT), CAST(sum(attempts) AS BIGINT),
+       CAST(sum(interrupted) AS BIGINT) FROM album
+"""
+
+# DuckDB statement parsing album links of download requests.
+ALBUM_REF_SQL = r"""
+WITH seg AS (
+  SELECT request_id,
+         regexp_extract(rtrim(split_part(regexp_replace(album_url, '^\s+|\s+$', '', 'g'), '?', 1), '/'),
+                        '[^/]*$') AS s
+  FROM album_requests),
+parsed AS (
+  SELECT request_id, regexp_full_match(s, 'album-?[0-9]+_-?[0-9]+') AS shape,
+         TRY_CAST(regexp_extract(s, '^album(-?[0-9]+)_', 1) AS BIGINT) AS o,
+         TRY_CAST(regexp_extract(s, '_(-?[0-9]+)$', 1) AS BIGINT) AS a
+  FROM seg)
+SELECT request_id,
+       CASE WHEN shape AND o IS NOT NULL AND a IS NOT NULL THEN o END AS owner_id,
+       CASE WHEN shape AND o IS NOT NULL AND a IS NOT NULL THEN a END AS album_id,
+       coalesce(shape AND o IS NOT NULL AND a IS NOT NULL, false) AS valid
+FROM parsed
+"""

@@ -74,7 +74,7 @@ def read_members_table(spark: SparkSession, path: str) -> DataFrame:
 
 def member_pages_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest job: parse, deduplicate and write members; return the written table."""
-    out_dir = out_dir or job_dir(spark, "member_pages_ingest")
+    out_dir = out_dir or job_dir(spark, "member_pages_ingest", tables_dir)
     paths = ingest_member_pages(member_pages(spark, tables_dir), out_dir)
     return read_members_table(spark, paths["members"])
 
@@ -142,7 +142,7 @@ def audience_comparison(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Writing the cohort table cuts the lineage: the six reports read it
     instead of re-parsing the pages six times.
     """
-    out_dir = out_dir or job_dir(spark, "audience_comparison")
+    out_dir = out_dir or job_dir(spark, "audience_comparison", tables_dir)
     paths = ingest_member_pages(member_pages(spark, tables_dir), f"{out_dir}/ingest")
     members = read_members_table(spark, paths["members"])
     (aud.cohorts(members, GROUP_A, GROUP_B).write.mode("overwrite")

@@ -37,7 +37,7 @@ def friend_responses_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     """Ingest job: write the links table and the per-user status table, and
     return the status table. Both are overwritten, so a re-run on the same
     input leaves them unchanged."""
-    out_dir = out_dir or job_dir(spark, "friend_responses_ingest")
+    out_dir = out_dir or job_dir(spark, "friend_responses_ingest", tables_dir)
     raw = responses(spark, tables_dir)
     src.friend_links(src.latest_lists(raw)).select("user_id", "friend_id") \
         .write.mode("overwrite").parquet(f"{out_dir}/links")
@@ -95,7 +95,7 @@ def build_friendship_graph(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def friendship_graph_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return build_friendship_graph(spark, tables_dir, out_dir or job_dir(spark, "friendship_graph"))
+    return build_friendship_graph(spark, tables_dir, out_dir or job_dir(spark, "friendship_graph", tables_dir))
 
 
 EDGE_CSV_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
@@ -105,7 +105,7 @@ EDGE_CSV_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
 def net_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the cohort's undirected edges as CSV (header user_id,friend_id, no
     index column) and return the file read back with a declared schema."""
-    path = f"{out_dir or job_dir(spark, 'net_csv')}/net_csv"
+    path = f"{out_dir or job_dir(spark, 'net_csv', tables_dir)}/net_csv"
     edges = undirected_edges(spark, tables_dir).select(
         F.col("src").alias("user_id"), F.col("dst").alias("friend_id"))
     write_csv(edges, path)
@@ -127,7 +127,7 @@ def friend_graph_components(spark: SparkSession, tables_dir: str, work_dir: str
     edges = links.filter(F.col("user_id") != F.col("friend_id")).select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
     return graph.connected_components(spark, nodes, edges,
-                                      work_dir or job_dir(spark, "friend_graph_components"))
+                                      work_dir or job_dir(spark, "friend_graph_components", tables_dir))
 
 
 def private_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:

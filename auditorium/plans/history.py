@@ -85,7 +85,7 @@ def merge_member_days(spark: SparkSession, pages: DataFrame, root: str) -> DataF
 
 
 def member_snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    root = out_dir or job_dir(spark, "member_snapshot")
+    root = out_dir or job_dir(spark, "member_snapshot", tables_dir)
     return merge_member_days(spark, read_table(spark, tables_dir, "member_pages"), root)
 
 
@@ -140,5 +140,5 @@ def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str) ->
 
 
 def friend_links_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    root = out_dir or job_dir(spark, "friend_links")
+    root = out_dir or job_dir(spark, "friend_links", tables_dir)
     return merge_friend_months(spark, read_table(spark, tables_dir, "friend_responses"), root)

@@ -47,7 +47,7 @@ def album_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def album_manifest_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Manifest job: write the manifest, the photos without any rendition and
     the photos of albums missing from the album table; return the manifest."""
-    out_dir = out_dir or job_dir(spark, "album_manifest")
+    out_dir = out_dir or job_dir(spark, "album_manifest", tables_dir)
     photos = load_photos(spark, tables_dir)
     albums = load_albums(spark, tables_dir)
     media.manifest(photos, albums).write.mode("overwrite").parquet(f"{out_dir}/manifest")
@@ -73,7 +73,7 @@ def album_ref(spark: SparkSession, tables_dir: str) -> DataFrame:
 def album_requests_resolve(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve job: write the request statuses (malformed and unknown ones set
     aside) and one download plan listing each requested manifest photo once."""
-    out_dir = out_dir or job_dir(spark, "album_requests")
+    out_dir = out_dir or job_dir(spark, "album_requests", tables_dir)
     requests = read_table(spark, tables_dir, "album_requests")
     albums = load_albums(spark, tables_dir)
     manifest_rows = load_manifest(spark, tables_dir)
@@ -136,7 +136,7 @@ def run_album_download(spark: SparkSession, manifest_rows: DataFrame, out_dir: s
 
 def album_download_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        fetcher: Callable[[str], bytes] | None = None) -> DataFrame:
-    out_dir = out_dir or job_dir(spark, "album_download")
+    out_dir = out_dir or job_dir(spark, "album_download", tables_dir)
     return run_album_download(spark, load_manifest(spark, tables_dir), out_dir, fetcher)
 
 

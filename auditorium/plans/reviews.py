@@ -73,7 +73,7 @@ def extract_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
 
 
 def review_pages_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    paths = extract_reviews(spark, tables_dir, out_dir or job_dir(spark, "review_extract"))
+    paths = extract_reviews(spark, tables_dir, out_dir or job_dir(spark, "review_extract", tables_dir))
     return spark.read.parquet(paths["reviews"])
 
 
@@ -165,7 +165,7 @@ def score_reviews(spark: SparkSession, reviews_path: str, out_dir: str,
 
 def review_sentiment_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              scorer: Scorer = punctuation_scorer) -> DataFrame:
-    out_dir = out_dir or job_dir(spark, "review_sentiment")
+    out_dir = out_dir or job_dir(spark, "review_sentiment", tables_dir)
     paths = extract_reviews(spark, tables_dir, f"{out_dir}/extract")
     return spark.read.parquet(score_reviews(spark, paths["reviews"], out_dir, scorer))
 
@@ -174,7 +174,7 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
     """Report job over the scored table: writes the correlation matrix, counts
     by film and mark, by film and label, and the mark-label cross count, and
     returns the summary statistics of the five report columns."""
-    out_dir = out_dir or job_dir(spark, "review_report")
+    out_dir = out_dir or job_dir(spark, "review_report", tables_dir)
     scored = review_sentiment_scoring(spark, tables_dir, f"{out_dir}/scoring")
     rv.correlation_matrix(scored, REPORT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/correlation")
     rv.count_by(scored, ["film_id", "mark"], "reviews").write.mode("overwrite").parquet(f"{out_dir}/marks_by_film")
@@ -190,6 +190,6 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def reviews_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the scored reviews as CSV (header, no index) and read them back."""
-    path = f"{out_dir or job_dir(spark, 'reviews_csv')}/reviews_csv"
+    path = f"{out_dir or job_dir(spark, 'reviews_csv', tables_dir)}/reviews_csv"
     write_csv(_scored(load_reviews(spark, tables_dir), punctuation_scorer).select(*SCORED_COLUMNS), path)
     return read_csv(spark, path, SCORED_SCHEMA)

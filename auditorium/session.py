@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -51,9 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """Path below the shared folder for one job's output tables."""
-    return "/".join([shared_dir(spark), "auditorium", *parts])
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Default output folder of one job below the shared folder.
+
+    Each input folder gets its own subfolder, so the standing tables, outbox
+    and stream checkpoint built from one set of tables are never mixed with
+    those of another.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return "/".join([shared_dir(spark), "auditorium", job, key])
 
 
 _SHIPPED: set[int] = set()

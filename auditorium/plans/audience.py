@@ -188,3 +188,227 @@ def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap.frequent_cities(load_members(spark, tables_dir), 0.05)
+
+
+# DuckDB statements over the stored tables (registered as views by name) that
+# state what the member and cohort reports return.
+
+# Every item of every valid page, with its 0-based position.
+MEMBER_ITEMS_SQL = r"""
+SELECT group_id, page_offset, fetched_at, declared_count, pos, item,
+       CAST(item->>'id' AS BIGINT) AS id, CAST(item->>'sex' AS INTEGER) AS sex, item->>'bdate' AS bdate,
+       item->'city'->>'title' AS city_title, item->>'deactivated' AS deactivated,
+       CAST(item->>'is_closed' AS BOOLEAN) AS is_closed
+FROM (
+  SELECT group_id, page_offset, fetched_at, declared_count,
+         unnest(generate_series(0, len(items) - 1)) AS pos, unnest(items) AS item
+  FROM (
+    SELECT group_id, page_offset, fetched_at, CAST(json_extract(body, '$.count') AS BIGINT) AS declared_count,
+           CAST(json_extract(body, '$.items[*]') AS JSON[]) AS items
+    FROM member_pages
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'))
+"""
+
+MEMBER_SCAN_SQL = f"""
+SELECT group_id, page_offset, fetched_at, CAST(pos AS INTEGER) AS pos, declared_count, id, sex, bdate,
+       city_title, deactivated
+FROM ({MEMBER_ITEMS_SQL})
+"""
+
+# One row per membership from its latest sighting.
+MEMBERS_SQL = f"""
+SELECT group_id, id, sex, bdate, nullif(city_title, '') AS city_title,
+       json_exists(item, '$.deactivated') AS deactivated, is_closed, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, id ORDER BY fetched_at DESC, page_offset DESC, pos DESC) AS rn
+  FROM ({MEMBER_ITEMS_SQL}) WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+MEMBER_PAGES_REJECTS_SQL = r"""
+WITH pages AS (
+  SELECT *, coalesce(json_valid(body), false) AS is_json,
+         CASE WHEN json_valid(body) THEN body END AS vbody
+  FROM member_pages),
+flagged AS (
+  SELECT *, is_json AND json_type(vbody) = 'OBJECT' AND json_type(vbody, '$.items') = 'ARRAY' AS valid,
+         is_json AND json_type(vbody) = 'OBJECT' AND json_exists(vbody, '$.error') AS has_error
+  FROM pages)
+SELECT p.group_id, p.page_offset, p.fetched_at,
+       CASE WHEN NOT p.is_json THEN 'unparsable' WHEN p.has_error THEN 'service_error' ELSE 'no_items' END AS reason,
+       CASE WHEN p.has_error THEN CAST(json_extract(p.vbody, '$.error.error_code') AS INTEGER) END AS error_code,
+       EXISTS (SELECT 1 FROM flagged v WHERE v.valid AND v.group_id = p.group_id AND v.page_offset = p.page_offset
+               AND v.fetched_at > p.fetched_at) AS refetched
+FROM flagged p WHERE NOT coalesce(p.valid, false)
+"""
+
+MEMBER_PAGE_PLAN_SQL = r"""
+WITH usable AS (
+  SELECT group_id, CAST(json_extract(body, '$.count') AS BIGINT) AS n,
+         row_number() OVER (PARTITION BY group_id ORDER BY fetched_at DESC, page_offset DESC) AS rn
+  FROM member_pages
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_extract(body, '$.count') IS NOT NULL
+    AND json_type(body, '$.count') <> 'NULL')
+SELECT group_id, CAST(i AS INTEGER) AS page_index, CAST(i * 1000 AS BIGINT) AS request_offset, 1000 AS page_size
+FROM (SELECT group_id, unnest(range(0, n // 1000 + 1)) AS i FROM usable WHERE rn = 1)
+"""
+
+_COHORTS_SQL = f"""
+WITH members AS ({MEMBERS_SQL}),
+a AS (SELECT * FROM members WHERE group_id = 'kinoman_daily'),
+b AS (SELECT * FROM members WHERE group_id = 'severny_kinoklub')
+SELECT 'A' AS cohort, * FROM a
+UNION ALL SELECT 'B', * FROM b
+UNION ALL SELECT 'both', * FROM a WHERE id IN (SELECT id FROM b)
+"""
+
+# Completed years from a D.M.YYYY birth date to 2023-02-01.
+_AGE_SQL = """
+CASE WHEN regexp_full_match(bdate, '[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}')
+          AND TRY_STRPTIME(bdate, '%d.%m.%Y') IS NOT NULL
+     THEN 2023 - year(TRY_STRPTIME(bdate, '%d.%m.%Y'))
+          - CASE WHEN strftime(TRY_STRPTIME(bdate, '%d.%m.%Y'), '%m%d') > '0201' THEN 1 ELSE 0 END END
+"""
+
+_SEX_LABEL_SQL = "CASE WHEN sex = 1 THEN 'Female' WHEN sex = 2 THEN 'Male' ELSE CAST(sex AS VARCHAR) END"
+
+_COHORT_NAMES_SQL = "SELECT * FROM (VALUES ('A'), ('B'), ('both')) t(cohort)"
+
+AUDIENCE_INTERSECTION_SQL = f"""
+WITH members AS ({MEMBERS_SQL})
+SELECT id, sex, bdate, city_title FROM members
+WHERE group_id = 'kinoman_daily' AND id IN (SELECT id FROM members WHERE group_id = 'severny_kinoklub')
+"""
+
+COHORT_SIZES_SQL = f"""
+WITH c AS ({_COHORTS_SQL})
+SELECT n.cohort, CAST(count(c.id) AS BIGINT) AS members
+FROM ({_COHORT_NAMES_SQL}) n LEFT JOIN c ON c.cohort = n.cohort GROUP BY n.cohort
+"""
+
+SEX_SPLIT_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+k AS (SELECT n.cohort, count(c.id) AS members, count(*) FILTER (WHERE c.sex = 1) AS female,
+             count(*) FILTER (WHERE c.sex = 2) AS male
+      FROM ({_COHORT_NAMES_SQL}) n LEFT JOIN c ON c.cohort = n.cohort GROUP BY n.cohort)
+SELECT cohort, members, female, members - female AS not_female, male, members - female - male AS unknown,
+       round_even(female * 100.0 / nullif(members, 0), 3) AS female_pct,
+       round_even((members - female) * 100.0 / nullif(members, 0), 3) AS not_female_pct
+FROM k
+"""
+
+SEX_DISTRIBUTION_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+k AS (SELECT cohort, {_SEX_LABEL_SQL} AS sex_label, count(*) AS members FROM c GROUP BY ALL)
+SELECT cohort, sex_label, members,
+       round_even(members * 100.0 / sum(members) OVER (PARTITION BY cohort), 0) AS share_pct
+FROM k
+"""
+
+TOP_CITIES_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+k AS (SELECT cohort, city_title, count(*) AS members FROM c GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY members DESC, city_title ASC NULLS FIRST) AS rank
+      FROM k)
+SELECT cohort, CAST(rank AS INTEGER) AS rank, city_title AS city, members FROM r
+WHERE rank <= 6 AND city_title IS NOT NULL
+"""
+
+TOP_AGES_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+k AS (SELECT cohort, {_AGE_SQL} AS age, count(*) AS members FROM c GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY members DESC, age ASC NULLS FIRST) AS rank FROM k)
+SELECT cohort, CAST(rank AS INTEGER) AS rank, CAST(age AS INTEGER) AS age, members FROM r
+WHERE rank <= 6 AND age IS NOT NULL
+"""
+
+CITY_SHARE_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+sizes AS (SELECT n.cohort, count(c.id) AS size FROM ({_COHORT_NAMES_SQL}) n LEFT JOIN c ON c.cohort = n.cohort
+          GROUP BY n.cohort),
+k AS (SELECT cohort, city_title, count(*) AS members FROM c WHERE city_title IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY members DESC, city_title) AS rn
+                       FROM k) WHERE rn <= 5),
+rows AS (SELECT cohort, city_title AS city, false AS is_other, members FROM top
+         UNION ALL
+         SELECT s.cohort, 'Other', true, s.size - coalesce((SELECT sum(members) FROM top t WHERE t.cohort = s.cohort), 0)
+         FROM sizes s)
+SELECT r.cohort, r.city, r.is_other, CAST(r.members AS BIGINT) AS members,
+       round_even(r.members * 100.0 / nullif(s.size, 0), 0) AS share_pct
+FROM rows r JOIN sizes s USING (cohort)
+"""
+
+AUDIENCE_COMPARISON_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+k AS (SELECT n.cohort, count(c.id) AS members, count(*) FILTER (WHERE c.sex = 1) AS female,
+             count(*) FILTER (WHERE c.sex = 2) AS male, count(c.city_title) AS with_city,
+             count(CASE WHEN c.id IS NOT NULL THEN {_AGE_SQL.replace('bdate', 'c.bdate')} END) AS with_age,
+             count(DISTINCT c.city_title) AS distinct_cities
+      FROM ({_COHORT_NAMES_SQL}) n LEFT JOIN c ON c.cohort = n.cohort GROUP BY n.cohort)
+SELECT cohort, members, female, male, members - female - male AS unknown_sex, members - female AS not_female,
+       round_even(female * 100.0 / nullif(members, 0), 3) AS female_pct,
+       round_even((members - female) * 100.0 / nullif(members, 0), 3) AS not_female_pct,
+       with_city, with_age, distinct_cities
+FROM k
+"""
+
+AGE_HISTOGRAM_SQL = f"""
+WITH c AS ({_COHORTS_SQL}),
+aged AS (SELECT cohort, {_SEX_LABEL_SQL} AS sex_label, {_AGE_SQL} AS age FROM c),
+known AS (SELECT * FROM aged WHERE age IS NOT NULL),
+ranges AS (SELECT cohort, sex_label, min(age) AS lo, max(age) AS hi FROM known GROUP BY ALL),
+binned AS (SELECT k.cohort, k.sex_label,
+                  CASE WHEN r.hi = r.lo THEN 12 ELSE least(floor((k.age - r.lo) * 25 / (r.hi - r.lo)), 24) END AS bin
+           FROM known k JOIN ranges r ON k.cohort = r.cohort AND k.sex_label IS NOT DISTINCT FROM r.sex_label),
+counts AS (SELECT cohort, sex_label, bin, count(*) AS members FROM binned GROUP BY ALL),
+frames AS (SELECT cohort, sex_label, lo, hi, unnest(range(0, 25)) AS bin FROM ranges)
+SELECT f.cohort, f.sex_label, CAST(f.bin AS INTEGER) AS bin,
+       f.lo + f.bin * (f.hi - f.lo) / 25.0 AS bin_lo, f.lo + (f.bin + 1) * (f.hi - f.lo) / 25.0 AS bin_hi,
+       coalesce(n.members, 0) AS members
+FROM frames f LEFT JOIN counts n
+  ON n.cohort = f.cohort AND n.sex_label IS NOT DISTINCT FROM f.sex_label AND n.bin = f.bin
+"""
+
+MEMBER_ATTRIBUTES_SQL = f"""
+WITH members AS ({MEMBERS_SQL}),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, group_id) AS rn
+                          FROM members) WHERE rn = 1)
+SELECT id, city_title AS city, {_SEX_LABEL_SQL} AS sex_label, CAST({_AGE_SQL} AS INTEGER) AS age FROM latest
+"""
+
+MEMBER_PREVIEW_SQL = f"""
+WITH members AS ({MEMBERS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS rank, id, sex, bdate, city_title
+FROM members WHERE group_id = 'kinoman_daily' ORDER BY id DESC LIMIT 5
+"""
+
+AUDIENCE_OVERLAP_ALL_PAIRS_SQL = f"""
+WITH members AS ({MEMBERS_SQL}),
+sizes AS (SELECT group_id, count(DISTINCT id) AS size FROM members GROUP BY group_id),
+shared AS (SELECT x.group_id AS group_a, y.group_id AS group_b, count(*) AS overlap
+           FROM members x JOIN members y ON x.id = y.id AND x.group_id < y.group_id GROUP BY ALL)
+SELECT a.group_id AS group_a, b.group_id AS group_b, a.size AS size_a, b.size AS size_b,
+       coalesce(s.overlap, 0) AS overlap,
+       coalesce(s.overlap, 0) / (a.size + b.size - coalesce(s.overlap, 0)) AS jaccard
+FROM sizes a JOIN sizes b ON a.group_id < b.group_id
+LEFT JOIN shared s ON s.group_a = a.group_id AND s.group_b = b.group_id
+"""
+
+MEMBERS_GROUP_COUNT_SQL = f"""
+WITH members AS ({MEMBERS_SQL}),
+per_id AS (SELECT id, count(DISTINCT group_id) AS groups_joined FROM members GROUP BY id)
+SELECT CAST(groups_joined AS INTEGER) AS groups_joined, count(*) AS members FROM per_id GROUP BY groups_joined
+"""
+
+BDATE_QUALITY_SQL = f"""
+WITH members AS ({MEMBERS_SQL})
+SELECT group_id,
+       CASE WHEN bdate IS NULL THEN 'missing'
+            WHEN regexp_full_match(bdate, '[0-9]{{1,2}}\\.[0-9]{{1,2}}') THEN 'day_month'
+            WHEN regexp_full_match(bdate, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+                 AND TRY_STRPTIME(bdate, '%d.%m.%Y') IS NOT NULL THEN 'full_valid'
+            WHEN regexp_full_match(bdate, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}') THEN 'full_invalid'
+            ELSE 'other' END AS form,
+       count(*) AS members
+FROM members GROUP BY ALL
+"""

@@ -32,22 +32,26 @@ def _batch_days(pages: DataFrame) -> list[dt.date]:
             .orderBy("d").collect()]
 
 
-def _day_filter(day: dt.date):
-    start = dt.datetime.combine(day, dt.time())
-    return (F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & \
-        (F.col("fetched_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
-
-
-def member_batch(pages: DataFrame, day: dt.date) -> DataFrame:
-    """Memberships listed by one day's valid pages, in the state layout."""
-    items = msrc.member_items(pages.filter(_day_filter(day))).filter(F.col("id").isNotNull())
+def _days_filter(days: list[dt.date]):
+    """Rows fetched on one of ``days``; the range part reaches the Parquet scan."""
+    start = dt.datetime.combine(min(days), dt.time())
+    end = dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1)
+    return ((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz"))
+            & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz"))
+            & F.to_date("fetched_at").isin(*days))
+
+
+def member_batch(pages: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Memberships listed by the valid pages of the given days, in the state
+    layout; ``batches_seen`` counts the days that listed each membership."""
+    items = msrc.member_items(pages.filter(_days_filter(days))).filter(F.col("id").isNotNull())
     order = F.struct("fetched_at", "page_offset", F.col("pos").cast("int").alias("pos"))
     return items.groupBy("group_id", "id").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
         F.max_by(F.struct("sex", "bdate", msrc.clean_city(F.col("city_title")).alias("city_title")),
                  order).alias("attrs"),
         F.max(order).alias("best"),
-        F.lit(1).alias("batches_seen")).select(
+        F.count_distinct(F.to_date("fetched_at")).cast("int").alias("batches_seen")).select(
         "group_id", "id", "first_seen", "last_seen", "attrs.sex", "attrs.bdate", "attrs.city_title",
         "batches_seen", "best")
 
@@ -70,17 +74,25 @@ def merge_members(state: DataFrame | None, batch: DataFrame) -> DataFrame:
         "batches_seen", "best")
 
 
-def merge_member_days(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
-    """Merge every not-yet-committed day in date order and return the table."""
+def merge_member_days(spark: SparkSession, pages: DataFrame, root: str,
+                      days_per_commit: int = 7) -> DataFrame:
+    """Merge every not-yet-committed day in date order and return the table.
+
+    Days are upserted in date order, up to ``days_per_commit`` of them per
+    written version; every day is logged on its own, so a day is never
+    applied twice and a stopped run resumes at the first day not logged.
+    ``days_per_commit=1`` writes one version per day.
+    """
     table = StandingTable(spark, root)
-    done = set(table.committed())
-    for day in _batch_days(pages):
-        key = day.isoformat()
-        if key in done:
-            continue
-        merged = merge_members(table.current("members", MEMBER_STATE), member_batch(pages, day))
-        table.commit(key, {"members": merged})
-    current = table.current("members", MEMBER_STATE)
+    keys = table.committed()
+    done = set(keys)
+    current = table.current("members", MEMBER_STATE, keys)
+    pending = [d for d in _batch_days(pages) if d.isoformat() not in done]
+    for i in range(0, len(pending), days_per_commit):
+        chunk = pending[i:i + days_per_commit]
+        key = table.commit([d.isoformat() for d in chunk],
+                           {"members": merge_members(current, member_batch(pages, chunk))})
+        current = table.version("members", MEMBER_STATE, key)
     return current.select(*MEMBER_COLUMNS)
 
 
@@ -126,16 +138,16 @@ def merge_friend_lists(lists: DataFrame | None, links: DataFrame | None,
 def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Apply responses month by month in fetched_at order; errors never delete links."""
     table = StandingTable(spark, root)
-    done = set(table.committed())
+    keys = table.committed()
+    done = set(keys)
+    lists, links = table.current("lists", LIST_STATE, keys), table.current("links", LINK_STATE, keys)
     for month in _batch_months(responses):
         if month in done:
             continue
         batch = responses.filter(F.date_format("fetched_at", "yyyy-MM") == month)
-        lists, links = merge_friend_lists(table.current("lists", LIST_STATE),
-                                          table.current("links", LINK_STATE),
-                                          fsrc.latest_lists(batch))
-        table.commit(month, {"lists": lists, "links": links})
-    links = table.current("links", LINK_STATE)
+        new_lists, new_links = merge_friend_lists(lists, links, fsrc.latest_lists(batch))
+        table.commit(month, {"lists": new_lists, "links": new_links})
+        lists, links = table.version("lists", LIST_STATE, month), table.version("links", LINK_STATE, month)
     return links.select("user_id", "friend_id", "list_fetched_at")
 
 

@@ -39,14 +39,26 @@ class StandingTable:
             return []
         return [r["batch"] for r in log.orderBy("committed_at", "batch").select("batch").collect()]
 
-    def current(self, table: str, schema: T.StructType) -> DataFrame | None:
-        keys = self.committed()
+    def current(self, table: str, schema: T.StructType, keys: list[str] | None = None) -> DataFrame | None:
+        """The table as of the last committed batch (``keys`` saves re-reading the log)."""
+        keys = self.committed() if keys is None else keys
         if not keys:
             return None
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/batch={keys[-1]}")
+        return self.version(table, schema, keys[-1])
 
-    def commit(self, key: str, tables: dict[str, DataFrame]) -> None:
+    def version(self, table: str, schema: T.StructType, key: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/batch={key}")
+
+    def commit(self, key: str | list[str], tables: dict[str, DataFrame]) -> str:
+        """Write the new version under the last key, then log every key it covers.
+
+        Several batches may be merged into one version (a backlog caught up
+        in one pass); each is logged, so each is still applied exactly once.
+        """
+        keys = [key] if isinstance(key, str) else list(key)
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={key}")
-        entry = self.spark.createDataFrame([(key, dt.datetime.now())], LOG_SCHEMA)
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={keys[-1]}")
+        now = dt.datetime.now()
+        entry = self.spark.createDataFrame([(k, now) for k in keys], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return keys[-1]

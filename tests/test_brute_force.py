@@ -81,3 +81,31 @@ def test_photos_match_python(spark, tables_dir):
     got = {(r["owner_id"], r["album_id"], r["photo_id"]): (r["pos"], r["n_sizes"], r["first_url"], r["last_url"])
            for r in media.photo_scan(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_member_snapshot_matches_python(spark, tables_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from auditorium.plans import history
+    seen = {}
+    for row in table(tables_dir, "member_pages"):
+        page = parse_object(row["body"])
+        if not page or not isinstance(page.get("items"), list):
+            continue
+        for item in page["items"]:
+            if item.get("id") is None:
+                continue
+            s = seen.setdefault((row["group_id"], item["id"]), {"times": [], "days": set()})
+            s["times"].append(row["fetched_at"])
+            s["days"].add(row["fetched_at"].date())
+    want = {k: (min(v["times"]), max(v["times"]), len(v["days"])) for k, v in seen.items()}
+    pages = spark.read.parquet(os.path.join(tables_dir, "member_pages.parquet"))
+    daily = history.merge_member_days(spark, pages, f"{scratch_dir}/daily", days_per_commit=1)
+    got = {(r["group_id"], r["id"]): (r["first_seen"], r["last_seen"], r["batches_seen"]) for r in daily.collect()}
+    assert got == want
+    # a run stopped after the first days resumes and ends with the same table
+    first_days = sorted({v for s in seen.values() for v in s["days"]})[:3]
+    early = pages.filter(F.to_date("fetched_at").isin(*first_days))
+    history.merge_member_days(spark, early, f"{scratch_dir}/resumed", days_per_commit=2)
+    resumed = history.merge_member_days(spark, pages, f"{scratch_dir}/resumed", days_per_commit=5)
+    assert resumed.exceptAll(daily).count() == 0 and daily.exceptAll(resumed).count() == 0

@@ -12,7 +12,7 @@ from ..session import job_dir
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
 from ..tables import read_table
-from .audience import GROUP_A, GROUP_B, load_members
+from .audience import GROUP_A, GROUP_B, MEMBERS_SQL, load_members
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,3 +142,136 @@ def private_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(sizes, "group_id").select(
         "group_id", "status", F.col("members").cast("bigint"),
         (F.col("members") / F.col("size")).alias("share"))
+
+
+# DuckDB statements over the stored tables that state what the friend-list
+# and cohort-graph queries return.
+
+_RESPONSES_SQL = r"""
+SELECT *, error IS NULL AND coalesce(json_type(vbody) = 'OBJECT' AND json_type(vbody, '$.items') = 'ARRAY', false)
+          AS readable
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vbody FROM friend_responses)
+"""
+
+# Each user's latest readable list.
+FRIEND_LISTS_SQL = f"""
+SELECT user_id, fetched_at, request_id, CAST(json_extract(vbody, '$.items') AS BIGINT[]) AS items,
+       CAST(json_extract(vbody, '$.count') AS BIGINT) AS declared
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, request_id DESC) AS rn
+      FROM ({_RESPONSES_SQL}) WHERE readable)
+WHERE rn = 1
+"""
+
+FRIEND_SCAN_SQL = f"""
+SELECT DISTINCT user_id, friend_id
+FROM (SELECT user_id, unnest(items[1:10000]) AS friend_id FROM ({FRIEND_LISTS_SQL}))
+WHERE friend_id IS NOT NULL
+"""
+
+FRIEND_RESPONSES_INGEST_SQL = f"""
+WITH r AS ({_RESPONSES_SQL}),
+per_user AS (SELECT user_id, count(*) AS responses, bool_or(readable) AS any_readable,
+                    bool_or(TRY_CAST(json_extract(CASE WHEN json_valid(error) THEN error END, '$.error_code')
+                                     AS INTEGER) = 30) AS any_private,
+                    bool_or(TRY_CAST(json_extract(CASE WHEN json_valid(error) THEN error END, '$.error_code')
+                                     AS INTEGER) = 18) AS any_deleted
+             FROM r GROUP BY user_id),
+lists AS ({FRIEND_LISTS_SQL})
+SELECT p.user_id,
+       CASE WHEN p.any_readable THEN 'readable' WHEN coalesce(p.any_private, false) THEN 'private'
+            WHEN coalesce(p.any_deleted, false) THEN 'deleted' ELSE 'failed' END AS status,
+       CASE WHEN p.any_readable THEN CAST(len(list_distinct(list_filter(l.items, lambda x: x <> p.user_id))) AS BIGINT)
+            END AS friends,
+       CASE WHEN p.any_readable THEN l.declared END AS declared,
+       CASE WHEN p.any_readable THEN l.declared > len(l.items) END AS truncated,
+       p.responses
+FROM per_user p LEFT JOIN lists l USING (user_id)
+"""
+
+_COHORT_IDS_SQL = f"""
+SELECT id FROM ({MEMBERS_SQL}) m
+WHERE group_id = 'kinoman_daily'
+  AND id IN (SELECT id FROM ({MEMBERS_SQL}) WHERE group_id = 'severny_kinoklub')
+"""
+
+COHORT_LINKS_SQL = f"""
+WITH cohort AS ({_COHORT_IDS_SQL})
+SELECT user_id, friend_id FROM ({FRIEND_SCAN_SQL})
+WHERE user_id IN (SELECT id FROM cohort) AND friend_id IN (SELECT id FROM cohort)
+"""
+
+UNDIRECTED_EDGES_SQL = f"""
+SELECT src, dst, n >= 2 OR src = dst AS mutual
+FROM (SELECT least(user_id, friend_id) AS src, greatest(user_id, friend_id) AS dst, count(*) AS n
+      FROM ({COHORT_LINKS_SQL}) GROUP BY ALL)
+"""
+
+ISOLATED_MEMBERS_SQL = f"""
+WITH cohort AS ({_COHORT_IDS_SQL}), edges AS ({UNDIRECTED_EDGES_SQL})
+SELECT id, id IN (SELECT user_id FROM ({FRIEND_LISTS_SQL})) AS readable
+FROM cohort
+WHERE id NOT IN (SELECT src FROM edges WHERE src <> dst) AND id NOT IN (SELECT dst FROM edges WHERE src <> dst)
+"""
+
+GRAPH_NODES_SQL = f"""
+WITH cohort AS ({_COHORT_IDS_SQL}), links AS ({COHORT_LINKS_SQL}),
+readable AS (SELECT user_id AS id FROM ({FRIEND_LISTS_SQL}) WHERE user_id IN (SELECT id FROM cohort)),
+named AS (SELECT user_id AS id FROM links UNION SELECT friend_id FROM links)
+SELECT id, id IN (SELECT id FROM readable) AS readable, id IN (SELECT id FROM named) AS named
+FROM (SELECT id FROM readable UNION SELECT id FROM named)
+"""
+
+GRAPH_ADJACENCY_SQL = f"""
+WITH nodes AS ({GRAPH_NODES_SQL}), edges AS ({UNDIRECTED_EDGES_SQL}),
+ends AS (SELECT src AS id, dst AS other FROM edges UNION SELECT dst, src FROM edges),
+adj AS (SELECT id, list_sort(list_distinct(list(other))) AS neighbours FROM ends GROUP BY id)
+SELECT n.id, coalesce(a.neighbours, []::BIGINT[]) AS neighbours,
+       CAST(len(coalesce(a.neighbours, []::BIGINT[])) AS INTEGER) AS degree
+FROM nodes n LEFT JOIN adj a USING (id)
+"""
+
+NODE_LABELS_SQL = f"""
+SELECT id, CAST(id AS VARCHAR) || ' Neighbors:<br>' || array_to_string(neighbours, '<br>') AS label,
+       degree AS value
+FROM ({GRAPH_ADJACENCY_SQL})
+"""
+
+FRIEND_LINK_RECIPROCITY_SQL = f"""
+WITH links AS (SELECT * FROM ({FRIEND_SCAN_SQL}) WHERE user_id <> friend_id),
+readable AS (SELECT user_id FROM ({FRIEND_LISTS_SQL})),
+pairs AS (SELECT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b, count(*) AS n,
+                 min(user_id) AS lister FROM links GROUP BY ALL)
+SELECT CASE WHEN n >= 2 THEN 'mutual'
+            WHEN (CASE WHEN lister = a THEN b ELSE a END) IN (SELECT user_id FROM readable) THEN 'one_way_readable'
+            ELSE 'one_way_unreadable' END AS kind,
+       count(*) AS pairs
+FROM pairs GROUP BY ALL
+"""
+
+TOP_DEGREE_MEMBERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY listed_by DESC, id) AS INTEGER) AS rank, id, listed_by
+FROM (SELECT friend_id AS id, count(*) AS listed_by FROM ({FRIEND_SCAN_SQL})
+      WHERE user_id <> friend_id GROUP BY friend_id)
+ORDER BY listed_by DESC, id LIMIT 20
+"""
+
+PRIVATE_PROFILE_SHARE_SQL = f"""
+WITH members AS ({MEMBERS_SQL}), status AS ({FRIEND_RESPONSES_INGEST_SQL}),
+rows AS (SELECT m.group_id, coalesce(s.status, 'not_looked_up') AS status
+         FROM members m LEFT JOIN status s ON s.user_id = m.id)
+SELECT group_id, status, members, members / sum(members) OVER (PARTITION BY group_id) AS share
+FROM (SELECT group_id, status, count(*) AS members FROM rows GROUP BY group_id, status)
+"""
+
+FRIENDSHIP_GRAPH_SQL = f"""
+SELECT a.id, a.degree, a.neighbours, l.label, n.readable
+FROM ({GRAPH_ADJACENCY_SQL}) a JOIN ({NODE_LABELS_SQL}) l USING (id) JOIN ({GRAPH_NODES_SQL}) n USING (id)
+"""
+
+NET_CSV_SQL = f"SELECT src AS user_id, dst AS friend_id FROM ({UNDIRECTED_EDGES_SQL})"
+
+FRIEND_LINKS_MERGE_SQL = f"""
+SELECT DISTINCT user_id, friend_id, fetched_at AS list_fetched_at
+FROM (SELECT user_id, fetched_at, unnest(items[1:10000]) AS friend_id FROM ({FRIEND_LISTS_SQL}))
+WHERE friend_id IS NOT NULL
+"""

@@ -191,3 +191,98 @@ SELECT request_id,
        coalesce(shape AND o IS NOT NULL AND a IS NOT NULL, false) AS valid
 FROM parsed
 """
+
+# Every photo of every stored listing once (see ``photo_scan``).
+PHOTO_SCAN_SQL = r"""
+WITH pages AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS vbody FROM photo_pages),
+valid AS (SELECT * FROM pages
+          WHERE coalesce(json_type(vbody) = 'OBJECT' AND json_type(vbody, '$.items') = 'ARRAY', false)),
+chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, album_id, page_offset
+                                                      ORDER BY fetched_at DESC, body DESC) AS rn FROM valid)
+           WHERE rn = 1),
+items AS (SELECT owner_id, album_id, page_offset, unnest(generate_series(1, len(its))) AS i, unnest(its) AS item
+          FROM (SELECT *, CAST(json_extract(vbody, '$.items[*]') AS JSON[]) AS its FROM chosen)),
+photos AS (
+  SELECT owner_id, album_id, CAST(item->>'id' AS BIGINT) AS photo_id, CAST(page_offset + i AS BIGINT) AS pos,
+         CASE WHEN json_type(item, '$.sizes') = 'ARRAY' THEN CAST(json_array_length(item, '$.sizes') AS INTEGER)
+              END AS n_sizes,
+         json_extract_string(item, '$.sizes[0].url') AS first_url,
+         json_extract_string(item, '$.sizes[#-1].url') AS last_url,
+         make_timestamp(CAST(item->>'date' AS BIGINT) * 1000000) AS taken_at
+  FROM items)
+SELECT owner_id, album_id, photo_id, pos, n_sizes, first_url, last_url, taken_at
+FROM (SELECT *, row_number() OVER (PARTITION BY owner_id, album_id, photo_id ORDER BY pos) AS rn
+      FROM photos WHERE photo_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+PHOTO_PATH_SQL = f"""
+SELECT owner_id, album_id, photo_id,
+       'saved/album' || owner_id || '_' || album_id || '/' || split_part(regexp_extract(last_url, '[^/]*$'), '?', 1)
+         AS path
+FROM ({PHOTO_SCAN_SQL}) WHERE last_url IS NOT NULL
+"""
+
+ALBUM_PROGRESS_SQL = f"""
+SELECT p.owner_id, p.album_id, p.photo_id,
+       row_number() OVER (PARTITION BY p.owner_id, p.album_id ORDER BY p.pos, p.photo_id) AS n,
+       a.size AS declared_size,
+       CASE WHEN a.size <> 0 THEN round_even(100.0 / a.size * n, 2) END AS progress
+FROM ({PHOTO_SCAN_SQL}) p LEFT JOIN ({_LATEST_ALBUMS_SQL}) a USING (owner_id, album_id)
+"""
+
+ALBUM_MANIFEST_SQL = f"""
+WITH prog AS ({ALBUM_PROGRESS_SQL}), paths AS ({PHOTO_PATH_SQL}), photos AS ({PHOTO_SCAN_SQL})
+SELECT g.owner_id, g.album_id, g.photo_id, g.n, p.last_url AS url, h.path, g.declared_size, g.progress
+FROM prog g JOIN photos p USING (owner_id, album_id, photo_id) JOIN paths h USING (owner_id, album_id, photo_id)
+WHERE (g.owner_id, g.album_id) IN (SELECT (owner_id, album_id) FROM ({_LATEST_ALBUMS_SQL}))
+"""
+
+PHOTO_PATH_COLLISIONS_SQL = f"""
+SELECT owner_id, album_id, path, count(DISTINCT photo_id) AS photos, list_sort(list(DISTINCT photo_id)) AS photo_ids
+FROM ({ALBUM_MANIFEST_SQL}) GROUP BY ALL HAVING count(DISTINCT photo_id) >= 2
+"""
+
+ALBUM_SIZE_MISMATCH_SQL = f"""
+SELECT a.owner_id, a.album_id, a.size AS declared, coalesce(s.seen, 0) AS seen,
+       coalesce(s.seen, 0) - a.size AS diff
+FROM ({_LATEST_ALBUMS_SQL}) a
+LEFT JOIN (SELECT owner_id, album_id, count(*) AS seen FROM ({PHOTO_SCAN_SQL}) GROUP BY ALL) s
+  USING (owner_id, album_id)
+WHERE a.size <> coalesce(s.seen, 0)
+"""
+
+ALBUM_REQUESTS_RESOLVE_SQL = f"""
+WITH refs AS ({ALBUM_REF_SQL}), manifest AS ({ALBUM_MANIFEST_SQL})
+SELECT r.request_id, r.owner_id, r.album_id,
+       CASE WHEN NOT r.valid THEN 'malformed'
+            WHEN (r.owner_id, r.album_id) NOT IN (SELECT (owner_id, album_id) FROM ({_LATEST_ALBUMS_SQL}))
+            THEN 'unknown_album' ELSE 'ok' END AS status,
+       CASE WHEN r.valid AND (r.owner_id, r.album_id) IN (SELECT (owner_id, album_id) FROM ({_LATEST_ALBUMS_SQL}))
+            THEN (SELECT count(*) FROM manifest m WHERE m.owner_id = r.owner_id AND m.album_id = r.album_id) END
+         AS photos
+FROM refs r
+"""
+
+ALBUM_DOWNLOAD_RESUME_SQL = f"""
+WITH per_photo AS (
+  SELECT owner_id, album_id, photo_id, count(*) AS prior_attempts, bool_or(status = 'ok') AS ok,
+         arg_max([status], (started_at, attempt_id))[1] AS last_status
+  FROM download_attempts GROUP BY ALL)
+SELECT m.owner_id, m.album_id, m.photo_id, m.url, m.path, coalesce(p.prior_attempts, 0) AS prior_attempts,
+       p.last_status
+FROM ({ALBUM_MANIFEST_SQL}) m LEFT JOIN per_photo p USING (owner_id, album_id, photo_id)
+WHERE NOT coalesce(p.ok, false)
+"""
+
+SINGLE_ALBUM_DOWNLOAD_PLAN_SQL = f"""
+WITH chosen AS (
+  SELECT owner_id, album_id FROM ({ALBUM_REF_SQL})
+  WHERE valid AND (owner_id, album_id) IN (SELECT (owner_id, album_id) FROM ({_LATEST_ALBUMS_SQL}))
+  ORDER BY request_id LIMIT 1)
+SELECT g.owner_id, g.album_id, g.photo_id, g.n, p.first_url AS url,
+       'saved/album' || g.owner_id || '_' || g.album_id || '/' || regexp_extract(p.first_url, '[^/]*$') AS path,
+       g.progress
+FROM ({ALBUM_PROGRESS_SQL}) g JOIN ({PHOTO_SCAN_SQL}) p USING (owner_id, album_id, photo_id)
+WHERE (g.owner_id, g.album_id) IN (SELECT (owner_id, album_id) FROM chosen) AND p.first_url IS NOT NULL
+"""

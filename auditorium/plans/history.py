@@ -12,6 +12,7 @@ from ..session import job_dir
 from ..sources import friends as fsrc
 from ..sources import members as msrc
 from ..tables import read_table
+from .audience import MEMBER_ITEMS_SQL
 from .standing import StandingTable
 
 MEMBER_STATE = T.StructType([
@@ -154,3 +155,18 @@ def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str) ->
 def friend_links_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = out_dir or job_dir(spark, "friend_links", tables_dir)
     return merge_friend_months(spark, read_table(spark, tables_dir, "friend_responses"), root)
+
+
+# DuckDB statement for the final standing members table.
+MEMBER_SNAPSHOT_SQL = f"""
+WITH items AS (SELECT * FROM ({MEMBER_ITEMS_SQL}) WHERE id IS NOT NULL),
+spans AS (SELECT group_id, id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+                 CAST(count(DISTINCT CAST(fetched_at AS DATE)) AS INTEGER) AS batches_seen
+          FROM items GROUP BY group_id, id),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, id
+                                                        ORDER BY fetched_at DESC, page_offset DESC, pos DESC) AS rn
+                          FROM items) WHERE rn = 1)
+SELECT s.group_id, s.id, s.first_seen, s.last_seen, l.sex, l.bdate, nullif(l.city_title, '') AS city_title,
+       s.batches_seen
+FROM spans s JOIN latest l USING (group_id, id)
+"""

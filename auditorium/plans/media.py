@@ -45,10 +45,12 @@ def album_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def album_manifest_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Manifest job: write the manifest, the photos without any rendition and
-    the photos of albums missing from the album table; return the manifest."""
+    """Manifest job: parse the listings once into a photos table, then write
+    the manifest, the photos without any rendition and the photos of albums
+    missing from the album table; return the manifest."""
     out_dir = out_dir or job_dir(spark, "album_manifest", tables_dir)
-    photos = load_photos(spark, tables_dir)
+    load_photos(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/photos")
+    photos = spark.read.parquet(f"{out_dir}/photos")
     albums = load_albums(spark, tables_dir)
     media.manifest(photos, albums).write.mode("overwrite").parquet(f"{out_dir}/manifest")
     known = photos.join(albums.select(*media.ALBUM_KEY), media.ALBUM_KEY, "left_semi")

@@ -1,7 +1,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from auditorium.operators import audience as aud
 from auditorium.operators import overlap

@@ -36,7 +36,7 @@ def test_page_frames(spark):
                                   "film_id long, page_no int, fetched_at timestamp_ntz, html string")
     parsed = parse_review_pages(pages)
     blocks = review_blocks(parsed).orderBy("film_id", "pos").collect()
-    assert [(b["review_id"], rv.__name__ and b["pos"]) for b in blocks] == [(11, 1), (12, 2), (None, 3), (5, 1)]
+    assert [(b["review_id"], b["pos"]) for b in blocks] == [(11, 1), (12, 2), (None, 3), (5, 1)]
     marks = [r[0] for r in review_blocks(parsed).orderBy("film_id", "pos")
              .select(rv.review_mark(F.col("good_styled"), F.col("bad_styled"))).collect()]
     assert marks == [1, -1, 0, 0]

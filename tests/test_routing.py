@@ -82,3 +82,18 @@ def test_reviews_csv_export(spark, tables_dir, scratch_dir):
                                   review_plans.punctuation_scorer).select(*review_plans.SCORED_COLUMNS)
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
     assert back.filter(F.col("title").isNull()).count() == direct.filter(F.col("title").isNull()).count()
+
+
+def test_stream_over_many_files_answers_copies_once(spark, tables_dir, scratch_dir):
+    """Copies of an update land in different files and micro-batches; the
+    outbox still holds one reply per update, equal to the batch job."""
+    source = f"{scratch_dir}/incoming"
+    msgs = chat.messages(spark, tables_dir)
+    msgs.repartition(5, F.rand(seed=7)).write.parquet(source)
+    out = f"{scratch_dir}/multi"
+    rules = chat.rules(spark, tables_dir)
+    start_reply_stream(spark, source, rules, f"{out}/outbox", f"{out}/checkpoint",
+                       max_files_per_trigger=1).awaitTermination()
+    stream = sorted(tuple(r) for r in spark.read.parquet(f"{out}/outbox").select(*routing.REPLY_COLUMNS).collect())
+    batch = sorted(tuple(r) for r in routing.replies(msgs, rules).collect())
+    assert stream == batch and len({r[0] for r in stream}) == len(stream)

@@ -37,13 +37,20 @@ def audience_intersection(members: DataFrame, group_a: str, group_b: str) -> Dat
 
 
 def cohorts(members: DataFrame, group_a: str, group_b: str) -> DataFrame:
-    """Stack A, B and their overlap with a ``cohort`` column."""
-    a = members.filter(F.col("group_id") == group_a)
-    b = members.filter(F.col("group_id") == group_b)
-    both = audience_intersection(members, group_a, group_b)
-    return (a.withColumn("cohort", F.lit("A"))
-            .unionByName(b.withColumn("cohort", F.lit("B")))
-            .unionByName(both.withColumn("cohort", F.lit("both"))))
+    """Stack A, B and their overlap with a ``cohort`` column.
+
+    Members of both groups are read in one pass; a window over each id (at
+    most two rows) tells whether an A member is also in B, and each A row is
+    emitted once more as ``both`` when it is. No group-sized partition forms.
+    """
+    two = members.filter(F.col("group_id").isin(group_a, group_b))
+    in_b = F.max(F.col("group_id") == group_b).over(Window.partitionBy("id"))
+    names = (F.when(F.col("group_id") == group_b, F.array(F.lit("B")))
+             .when(F.col("_in_b"), F.array(F.lit("A"), F.lit("both")))
+             .otherwise(F.array(F.lit("A"))))
+    return (two.withColumn("_in_b", in_b)
+            .withColumn("cohort", F.explode(names))
+            .drop("_in_b"))
 
 
 def with_attributes(df: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

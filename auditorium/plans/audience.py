@@ -15,7 +15,7 @@ from ..operators import overlap
 from ..session import job_dir
 from ..sources import members as src
 from ..sources.json_body import is_object
-from ..tables import read_table
+from ..tables import read_table, spread
 
 GROUP_A = "kinoman_daily"
 GROUP_B = "severny_kinoklub"
@@ -35,7 +35,7 @@ MEMBER_COLUMNS = [f.name for f in MEMBERS_SCHEMA.fields]
 
 
 def member_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "member_pages")
+    return spread(read_table(spark, tables_dir, "member_pages"))
 
 
 def load_members(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from ..operators import graph
 from ..session import job_dir
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
-from ..tables import read_table
+from ..tables import read_table, spread
 from .audience import GROUP_A, GROUP_B, MEMBERS_SQL, load_members
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "friend_responses")
+    return spread(read_table(spark, tables_dir, "friend_responses"))
 
 
 def cohort_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

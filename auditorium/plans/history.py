@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ..session import job_dir
 from ..sources import friends as fsrc
 from ..sources import members as msrc
-from ..tables import read_table
+from ..tables import read_table, spread
 from .audience import MEMBER_ITEMS_SQL
 from .standing import StandingTable
 
@@ -99,7 +99,7 @@ def merge_member_days(spark: SparkSession, pages: DataFrame, root: str,
 
 def member_snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = out_dir or job_dir(spark, "member_snapshot", tables_dir)
-    return merge_member_days(spark, read_table(spark, tables_dir, "member_pages"), root)
+    return merge_member_days(spark, spread(read_table(spark, tables_dir, "member_pages")), root)
 
 
 LIST_STATE = T.StructType([T.StructField("user_id", T.LongType()),
@@ -154,7 +154,7 @@ def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str) ->
 
 def friend_links_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = out_dir or job_dir(spark, "friend_links", tables_dir)
-    return merge_friend_months(spark, read_table(spark, tables_dir, "friend_responses"), root)
+    return merge_friend_months(spark, spread(read_table(spark, tables_dir, "friend_responses")), root)
 
 
 # DuckDB statement for the final standing members table.

@@ -12,11 +12,11 @@ from ..operators import media
 from ..session import job_dir
 from ..sources import photos as src
 from ..sources.fetch import fetch_photos
-from ..tables import read_table
+from ..tables import read_table, spread
 
 
 def load_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.photo_scan(read_table(spark, tables_dir, "photo_pages"))
+    return src.photo_scan(spread(read_table(spark, tables_dir, "photo_pages")))
 
 
 def load_albums(spark: SparkSession, tables_dir: str) -> DataFrame:

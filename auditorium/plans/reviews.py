@@ -13,7 +13,7 @@ from ..operators.scoring import Scorer, punctuation_scorer
 from ..session import job_dir, shared_dir
 from ..sources import review_html as src
 from ..sources.csv_files import read_csv, write_csv
-from ..tables import read_table
+from ..tables import read_table, spread
 
 
 def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cuts the lineage so a lost executor does not re-parse finished pages.
     """
     shared_dir(spark)
-    return src.parse_review_pages(read_table(spark, tables_dir, "review_pages")).checkpoint(eager=True)
+    return src.parse_review_pages(spread(read_table(spark, tables_dir, "review_pages"))).checkpoint(eager=True)
 
 
 def films(spark: SparkSession, tables_dir: str) -> DataFrame:

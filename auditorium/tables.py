@@ -8,3 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``{tables_dir}/{name}.parquet``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer partitions than there are cores.
+
+    Stored responses are parsed row by row (JSON, HTML); a table kept in one
+    or two large files would otherwise be parsed by one or two tasks. Large
+    inputs already come in many splits and pass through unchanged, so no
+    shuffle is added where it would cost more than it saves.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -74,7 +74,10 @@ def ship_package(spark: SparkSession) -> None:
     On a cluster the package is deployed with ``--py-files`` (or installed on
     every node); in local mode a zip of it is added once per context.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote sessions ship code with their own artifact API
+        return
     if not sc.master.startswith("local") or id(sc) in _SHIPPED:
         return
     import shutil

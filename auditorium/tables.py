@@ -18,5 +18,9 @@ def spread(df: DataFrame) -> DataFrame:
     inputs already come in many splits and pass through unchanged, so no
     shuffle is added where it would cost more than it saves.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    return df.repartition(cores) if parts < cores else df

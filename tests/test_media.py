@@ -84,3 +84,21 @@ def test_fetch_summary_and_resume(spark):
                                      "owner_id long, album_id long, photo_id long, url string, path string")
     todo = {r["photo_id"]: (r["prior_attempts"], r["last_status"]) for r in media.resume_list(manifest, attempts).collect()}
     assert todo == {11: (1, None), 12: (0, None)}
+
+
+def test_download_run_commits_bytes_once(spark, scratch_dir):
+    from auditorium.plans.media import run_album_download
+    paths = []
+    for i in range(3):
+        path = os.path.join(scratch_dir, f"img{i}.jpg")
+        with open(path, "wb") as fh:
+            fh.write(bytes([i]) * (i + 1))
+        paths.append(path)
+    rows = [(-1, 2, 10 + i, f"file://{p}", f"saved/album-1_2/img{i}.jpg") for i, p in enumerate(paths)]
+    rows.append((-1, 2, 99, f"file://{scratch_dir}/gone.jpg", "saved/album-1_2/gone.jpg"))
+    manifest = spark.createDataFrame(rows, "owner_id long, album_id long, photo_id long, url string, path string")
+    log = run_album_download(spark, manifest, f"{scratch_dir}/run", UrlFetcher(schemes=("file",)), 2)
+    got = {r["photo_id"]: (r["ok"], r["bytes"]) for r in log.collect()}
+    assert got == {10: (True, 1), 11: (True, 2), 12: (True, 3), 99: (False, None)}
+    store = spark.read.parquet(f"{scratch_dir}/run/store").filter("ok")
+    assert sorted(bytes(r["content"]) for r in store.collect()) == [b"\x00", b"\x01\x01", b"\x02\x02\x02"]

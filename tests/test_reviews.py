@@ -93,3 +93,25 @@ def test_softmax_law(spark):
     df = spark.createDataFrame([([0.0, 0.0, 0.0],), ([2.0, 1.0, 800.0],)], "l array<double>")
     for row in df.select(softmax(F.col("l")).alias("p")).collect():
         assert abs(sum(row["p"]) - 1.0) < 1e-12 and all(0 <= v <= 1 for v in row["p"])
+
+
+def test_normalised_texts_keep_sources(spark, tables_dir, scratch_dir):
+    from auditorium.plans import chat, reviews as review_plans
+    table = chat.numeral_normalise_texts(spark, tables_dir, scratch_dir)
+    counts = {r["source"]: r["n"] for r in table.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    msgs = chat.messages(spark, tables_dir).filter("content_type = 'text' AND text IS NOT NULL")
+    assert counts["chat"] == msgs.select("update_id").distinct().count()
+    reviews = review_plans.load_reviews(spark, tables_dir).filter(F.col("text").isNotNull())
+    assert counts.get("review", 0) == reviews.count()
+    assert table.filter("replaced = 0").join(
+        msgs.select(F.col("update_id").alias("id"), "text"), "id").filter(F.col("normalised") != F.col("text")).count() == 0
+
+
+def test_report_job_writes_tables(spark, tables_dir, scratch_dir):
+    from auditorium.plans import reviews as review_plans
+    summary = {r["column"]: r for r in review_plans.review_sentiment_report(spark, tables_dir, scratch_dir).collect()}
+    assert set(summary) == {"mark", "positive", "neutral", "negative", "result"}
+    corr = spark.read.parquet(f"{scratch_dir}/correlation")
+    assert corr.count() == 25
+    scored = spark.read.parquet(f"{scratch_dir}/scoring/scored")
+    assert summary["mark"]["count"] == scored.filter(F.col("mark").isNotNull()).count()

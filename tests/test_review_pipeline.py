@@ -126,3 +126,47 @@ def test_scores_labels_and_reports(spark, tables_dir):
             assert r is None
         else:
             assert abs(r - np.corrcoef(xs, ys)[0, 1]) < 1e-9
+
+
+def test_page_plans_checks_and_counts(spark, tables_dir):
+    pages, reviews = python_reviews(tables_dir)
+    films = {f["film_id"]: f for f in pq.read_table(os.path.join(tables_dir, "films.parquet")).to_pylist()}
+    latest_total = {}
+    for p in pages:
+        n = counter_total(p["html"])
+        if n is not None and (p["film_id"] not in latest_total or p["fetched_at"] > latest_total[p["film_id"]][0]):
+            latest_total[p["film_id"]] = (p["fetched_at"], n)
+    plan = {(r["film_id"], r["page_no"]): r["url"] for r in R.review_page_plan(spark, tables_dir).collect()}
+    assert plan == {(f, i): f"{films[f]['url']}page/{i}/" for f, (_, n) in latest_total.items() if f in films
+                    for i in range(1, n // 200 + 2)}
+    extracted = {}
+    for r in reviews.values():
+        extracted[r["film_id"]] = extracted.get(r["film_id"], 0) + 1
+    check = {r["film_id"]: (r["declared"], r["extracted"], r["missing"]) for r in R.review_total_check(spark, tables_dir).collect()}
+    want = {}
+    for f in set(latest_total) | set(extracted):
+        declared = latest_total[f][1] if f in latest_total else None
+        want[f] = (declared, extracted.get(f, 0), None if declared is None else declared - extracted.get(f, 0))
+    assert check == want
+    with_blocks = {}
+    for p in pages:
+        if read_page(p["html"]):
+            key = (p["film_id"], p["page_no"])
+            with_blocks[key] = max(with_blocks.get(key, p["fetched_at"]), p["fetched_at"])
+    rejects = {(r["film_id"], r["page_no"], r["fetched_at"]): r["refetched"]
+               for r in R.review_pages_rejects(spark, tables_dir).collect()}
+    assert rejects == {(p["film_id"], p["page_no"], p["fetched_at"]):
+                       with_blocks.get((p["film_id"], p["page_no"]), p["fetched_at"]) > p["fetched_at"]
+                       for p in pages if not read_page(p["html"])}
+    marks = {}
+    for r in reviews.values():
+        marks[(r["film_id"], r["mark"])] = marks.get((r["film_id"], r["mark"]), 0) + 1
+    assert {(r["film_id"], r["mark"]): r["reviews"] for r in R.marks_by_film(spark, tables_dir).collect()} == marks
+    want_labels = labels(reviews)
+    cross = {}
+    for rid, r in reviews.items():
+        key = (r["mark"], want_labels[rid][4])
+        cross[key] = cross.get(key, 0) + 1
+    got = {(r["mark"], r["result"]): (r["reviews"], r["share"]) for r in R.mark_result_confusion(spark, tables_dir).collect()}
+    assert {k: v[0] for k, v in got.items()} == cross
+    assert all(close(v[1], v[0] / len(reviews)) for v in got.values())

@@ -9,20 +9,28 @@ from .json_body import is_json, is_object
 from .schemas import MEMBER_PAGE
 
 
-def parse_member_pages(pages: DataFrame) -> DataFrame:
+def parse_member_pages(pages: DataFrame, with_reasons: bool = False) -> DataFrame:
     """Attach the parsed body as ``page`` and a ``valid`` flag.
 
     A page is valid when its body is one complete JSON object holding an
-    ``items`` array; error objects and cut-off bodies are not.
+    ``items`` array; error objects and cut-off bodies are not. With
+    ``with_reasons`` the flags needed to explain a rejected page
+    (``is_json``, ``has_error``) are added too, so the raw body can be
+    dropped afterwards.
     """
     page = F.from_json("body", MEMBER_PAGE)
-    return (pages.withColumn("page", page)
-            .withColumn("valid", is_object(F.col("body")) & F.col("page.items").isNotNull()))
-
-
-def member_items(pages: DataFrame) -> DataFrame:
-    """One row per item of every valid page, repeats kept, with its 0-based ``pos``."""
-    valid = parse_member_pages(pages).filter("valid")
+    parsed = (pages.withColumn("page", page)
+              .withColumn("valid", is_object(F.col("body")) & F.col("page.items").isNotNull()))
+    if with_reasons:
+        has_error = F.col("page.error").isNotNull() | F.get_json_object("body", "$.error").isNotNull()
+        parsed = (parsed.withColumn("is_json", is_json(F.col("body")))
+                  .withColumn("has_error", is_object(F.col("body")) & has_error))
+    return parsed
+
+
+def items_of(parsed: DataFrame) -> DataFrame:
+    """One row per item of every valid parsed page, repeats kept, with its 0-based ``pos``."""
+    valid = parsed.filter("valid")
     return (valid
             .select("group_id", "page_offset", "fetched_at",
                     F.col("page.count").alias("declared_count"),
@@ -36,6 +44,11 @@ def member_items(pages: DataFrame) -> DataFrame:
                     F.col("item.is_closed").alias("is_closed")))
 
 
+def member_items(pages: DataFrame) -> DataFrame:
+    """One row per item of every valid page, repeats kept, with its 0-based ``pos``."""
+    return items_of(parse_member_pages(pages))
+
+
 def member_scan(pages: DataFrame) -> DataFrame:
     """Every item of every valid page as one row, with no deduplication."""
     return member_items(pages).select(
@@ -58,7 +71,12 @@ def members(pages: DataFrame) -> DataFrame:
     holding a large share of all rows still spreads over many tasks, and the
     partial aggregate runs before the shuffle.
     """
-    items = member_items(pages).filter(F.col("id").isNotNull())
+    return members_of_items(member_items(pages))
+
+
+def members_of_items(items: DataFrame) -> DataFrame:
+    """Deduplicate flattened items into one row per (group_id, id)."""
+    items = items.filter(F.col("id").isNotNull())
     latest = F.max_by(
         F.struct("sex", "bdate", clean_city(F.col("city_title")).alias("city_title"),
                  F.col("deactivated").isNotNull().alias("deactivated"),
@@ -72,13 +90,16 @@ def members(pages: DataFrame) -> DataFrame:
 def member_page_rejects(pages: DataFrame) -> DataFrame:
     """Stored pages that are not usable listings, with the reason and whether
     a later valid fetch of the same page exists."""
-    parsed = parse_member_pages(pages)
+    return rejects_of(parse_member_pages(pages, with_reasons=True))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """Rejected pages of a frame parsed ``with_reasons``."""
     latest_valid = (parsed.filter("valid")
                     .groupBy("group_id", "page_offset")
                     .agg(F.max("fetched_at").alias("valid_fetched_at")))
-    has_error = F.col("page.error").isNotNull() | F.get_json_object("body", "$.error").isNotNull()
-    reason = (F.when(~is_json(F.col("body")), "unparsable")
-              .when(is_object(F.col("body")) & has_error, "service_error")
+    reason = (F.when(~F.col("is_json"), "unparsable")
+              .when(F.col("has_error"), "service_error")
               .otherwise("no_items"))
     bad = (parsed.filter(~F.col("valid"))
            .withColumn("reason", reason)

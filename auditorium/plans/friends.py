@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators import audience as aud
 from ..operators import graph
-from ..session import job_dir
+from ..session import job_dir, materialize
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
 from ..tables import read_table, spread
@@ -45,30 +45,56 @@ def friend_responses_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out_dir}/status")
 
 
+class CohortGraph:
+    """The overlap cohort, its readable members and its links, computed once.
+
+    Only the cohort's own friend lists are exploded, and the three small
+    results are written once to the shared folder, so every graph report
+    built on them reads the member pages and friend lists once.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.cohort = materialize(cohort_ids(spark, tables_dir), "cohort_ids")
+        lists = src.latest_lists(responses(spark, tables_dir)).join(
+            self.cohort.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+        lists = materialize(lists, "cohort_lists")
+        self.readable = lists.select("user_id")
+        self.links = materialize(graph.cohort_links(src.friend_links(lists).select("user_id", "friend_id"),
+                                                    self.cohort), "cohort_links")
+
+    def edges(self) -> DataFrame:
+        return graph.undirected_edges(self.links)
+
+    def nodes(self) -> DataFrame:
+        return graph.graph_nodes(self.cohort, self.links, self.readable)
+
+    def adjacency(self) -> DataFrame:
+        return graph.graph_adjacency(self.nodes(), self.edges())
+
+
 def cohort_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.cohort_links(friend_scan(spark, tables_dir), cohort_ids(spark, tables_dir))
+    return CohortGraph(spark, tables_dir).links
 
 
 def undirected_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.undirected_edges(cohort_links(spark, tables_dir))
+    return CohortGraph(spark, tables_dir).edges()
 
 
 def isolated_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.isolated_members(cohort_ids(spark, tables_dir), undirected_edges(spark, tables_dir),
-                                  readable_users(spark, tables_dir))
+    g = CohortGraph(spark, tables_dir)
+    return graph.isolated_members(g.cohort, g.edges(), g.readable)
 
 
 def graph_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.graph_nodes(cohort_ids(spark, tables_dir), cohort_links(spark, tables_dir),
-                             readable_users(spark, tables_dir))
+    return CohortGraph(spark, tables_dir).nodes()
 
 
 def graph_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.graph_adjacency(graph_nodes(spark, tables_dir), undirected_edges(spark, tables_dir))
+    return CohortGraph(spark, tables_dir).adjacency()
 
 
 def node_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.node_labels(graph_adjacency(spark, tables_dir))
+    return graph.node_labels(CohortGraph(spark, tables_dir).adjacency())
 
 
 EDGE_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()),
@@ -80,12 +106,12 @@ def build_friendship_graph(spark: SparkSession, tables_dir: str, out_dir: str,
     """Write the cohort's edge table (unless reusing a saved one) and its node
     table with degree, neighbours and label; return the node table."""
     edges_path = f"{out_dir}/edges"
+    g = CohortGraph(spark, tables_dir)
     if not reuse_edges:
-        undirected_edges(spark, tables_dir).write.mode("overwrite").parquet(edges_path)
+        g.edges().write.mode("overwrite").parquet(edges_path)
     edges = spark.read.schema(EDGE_SCHEMA).parquet(edges_path)
     links = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("friend_id"))
-    cohort = cohort_ids(spark, tables_dir)
-    nodes = graph.graph_nodes(cohort, links, readable_users(spark, tables_dir))
+    nodes = graph.graph_nodes(g.cohort, links, g.readable)
     adj = graph.graph_adjacency(nodes, edges)
     table = (adj.join(graph.node_labels(adj).select("id", "label"), "id")
              .join(nodes.select("id", "readable"), "id")

@@ -10,21 +10,21 @@ from ..functions.sentiment import CLASSES
 from ..functions.text import clean_text
 from ..operators import reviews as rv
 from ..operators.scoring import Scorer, punctuation_scorer
-from ..session import job_dir, shared_dir
+from ..session import job_dir, materialize
 from ..sources import review_html as src
 from ..sources.csv_files import read_csv, write_csv
 from ..tables import read_table, spread
 
 
 def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages parsed once and checkpointed to the shared folder.
+    """Stored pages parsed once and written to the shared folder.
 
-    Parsing HTML in Python workers is the costly step; the checkpoint keeps
-    reports that use the pages several times from parsing them again, and
-    cuts the lineage so a lost executor does not re-parse finished pages.
+    Parsing HTML in Python workers is the costly step; the written table
+    keeps reports that use the pages several times from parsing them again,
+    and cuts the lineage so a lost executor does not re-parse finished pages.
     """
-    shared_dir(spark)
-    return src.parse_review_pages(spread(read_table(spark, tables_dir, "review_pages"))).checkpoint(eager=True)
+    return materialize(src.parse_review_pages(spread(read_table(spark, tables_dir, "review_pages"))),
+                       "review_pages_parsed")
 
 
 def films(spark: SparkSession, tables_dir: str) -> DataFrame:

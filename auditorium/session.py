@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -88,3 +89,17 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and return the written table.
+
+    Used where a costly intermediate result (parsed pages, a cohort's links)
+    feeds several outputs: it is computed once, lineage stops at the
+    written files, and a lost executor does not repeat the work. Each call
+    writes to its own folder, so a table still being read is never replaced.
+    """
+    spark = df.sparkSession
+    path = "/".join([shared_dir(spark), "auditorium", "materialized", f"{name}-{uuid.uuid4().hex}"])
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

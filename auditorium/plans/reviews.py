@@ -23,8 +23,12 @@ def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     keeps reports that use the pages several times from parsing them again,
     and cuts the lineage so a lost executor does not re-parse finished pages.
     """
-    return materialize(src.parse_review_pages(spread(read_table(spark, tables_dir, "review_pages"))),
-                       "review_pages_parsed")
+    return materialize(parse_pages(spark, tables_dir), "review_pages_parsed")
+
+
+def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored pages parsed on executors (lazy; nothing is written)."""
+    return src.parse_review_pages(spread(read_table(spark, tables_dir, "review_pages")))
 
 
 def films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.review_blocks(parsed_pages(spark, tables_dir))
+    return src.review_blocks(parse_pages(spark, tables_dir))
 
 
 def review_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,11 +50,11 @@ def review_text_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.page_totals(parsed_pages(spark, tables_dir))
+    return rv.page_totals(parse_pages(spark, tables_dir))
 
 
 def review_page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.review_page_plan(rv.latest_totals(parsed_pages(spark, tables_dir)), films(spark, tables_dir))
+    return rv.review_page_plan(rv.latest_totals(parse_pages(spark, tables_dir)), films(spark, tables_dir))
 
 
 def review_pages_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def extract_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
     paths = {"pages": f"{out_dir}/parsed_pages", "reviews": f"{out_dir}/reviews",
              "rejected_pages": f"{out_dir}/rejected_pages",
              "rejected_blocks": f"{out_dir}/rejected_blocks"}
-    parsed_pages(spark, tables_dir).write.mode("overwrite").parquet(paths["pages"])
+    parse_pages(spark, tables_dir).write.mode("overwrite").parquet(paths["pages"])
     pages = spark.read.parquet(paths["pages"])
     blocks = src.review_blocks(pages)
     rv.clean_reviews(blocks, pages, films(spark, tables_dir)).write.mode("overwrite").parquet(paths["reviews"])

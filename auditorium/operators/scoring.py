@@ -23,64 +23,60 @@ def punctuation_scorer(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("logits", punctuation_logits(F.col("sentence")))
 
 
-class OnnxScorer:
-    """Run a three-class sequence classifier exported to ONNX.
-
-    The model and a ``tokenizers`` JSON file are loaded once per Python
-    worker. A sentence longer than ``max_length`` tokens is scored in
-    consecutive windows and the window logits are averaged, so the whole
+def windows(ids: list[int], max_length: int, cls_id: int, sep_id: int) -> list[list[int]]:
+    """Cut token ids into consecutive model inputs of at most ``max_length``
+    tokens, each framed by the classifier and separator tokens."""
+    body = max_length - 2
+    ids = ids or [sep_id]
+    return [[cls_id, *ids[start:start + body], sep_id] for start in range(0, len(ids), body)]
+
+
+class ModelScorer:
+    """Score sentences with a model loaded once per Python worker.
+
+    ``load`` runs on the worker and returns ``(encode, predict, cls_id,
+    sep_id)``: ``encode`` maps a sentence to token ids and ``predict`` maps a
+    padded id matrix and its attention mask to logits (one row per input,
+    classes in order). A sentence longer than ``max_length`` tokens is scored
+    in consecutive windows and the window logits are averaged, so the whole
     sentence counts, not only its start.
     """
 
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512,
-                 batch_size: int = 64):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
+    def __init__(self, load, max_length: int = 512, batch_size: int = 64):
+        self.load = load
         self.max_length = max_length
         self.batch_size = batch_size
 
     def _score_batches(self):
-        model_path, tok_path = self.model_path, self.tokenizer_path
-        max_len, batch_size = self.max_length, self.batch_size
+        load, max_len, batch_size = self.load, self.max_length, self.batch_size
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             import numpy as np
-            import onnxruntime
-            from tokenizers import Tokenizer
-
-            session = onnxruntime.InferenceSession(model_path)
-            tokenizer = Tokenizer.from_file(tok_path)
-            inputs = {i.name for i in session.get_inputs()}
-            body = max_len - 2
-            cls_id = tokenizer.token_to_id("[CLS]") or 0
-            sep_id = tokenizer.token_to_id("[SEP]") or 0
+
+            encode, predict, cls_id, sep_id = load()
             for pdf in batches:
-                windows, owner = [], []
+                inputs, owner = [], []
                 for row, text in enumerate(pdf["sentence"]):
-                    ids = tokenizer.encode(text or "", add_special_tokens=False).ids or [sep_id]
-                    for start in range(0, len(ids), body):
-                        windows.append([cls_id, *ids[start:start + body], sep_id])
+                    for w in windows(encode(text or ""), max_len, cls_id, sep_id):
+                        inputs.append(w)
                         owner.append(row)
                 logits = np.zeros((len(pdf), 3))
                 counts = np.zeros(len(pdf))
-                for b in range(0, len(windows), batch_size):
-                    chunk = windows[b:b + batch_size]
+                for b in range(0, len(inputs), batch_size):
+                    chunk = inputs[b:b + batch_size]
                     width = max(len(w) for w in chunk)
                     ids = np.zeros((len(chunk), width), dtype=np.int64)
                     mask = np.zeros_like(ids)
                     for k, w in enumerate(chunk):
                         ids[k, :len(w)] = w
                         mask[k, :len(w)] = 1
-                    feed = {"input_ids": ids, "attention_mask": mask}
-                    if "token_type_ids" in inputs:
-                        feed["token_type_ids"] = np.zeros_like(ids)
-                    out = session.run(None, {k: v for k, v in feed.items() if k in inputs})[0]
+                    out = np.asarray(predict(ids, mask))
                     for k, row in enumerate(owner[b:b + batch_size]):
                         logits[row] += out[k, :3]
                         counts[row] += 1
                 logits /= np.maximum(counts, 1)[:, None]
                 result = pdf[["review_id", "sentence_pos", "sentence"]].copy()
-                result["logits"] = list(logits)
+                result["logits"] = [list(map(float, r)) for r in logits]
                 yield result
         return run
 
@@ -89,3 +85,36 @@ class OnnxScorer:
         schema = "review_id bigint, sentence_pos int, sentence string, logits array<double>"
         return (sentences.select("review_id", "sentence_pos", "sentence")
                 .mapInPandas(self._score_batches(), schema))
+
+
+class _OnnxLoader:
+    """Loads an ONNX classifier and a ``tokenizers`` JSON file on a worker."""
+
+    def __init__(self, model_path: str, tokenizer_path: str):
+        self.model_path = model_path
+        self.tokenizer_path = tokenizer_path
+
+    def __call__(self):
+        import numpy as np
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        session = onnxruntime.InferenceSession(self.model_path)
+        tokenizer = Tokenizer.from_file(self.tokenizer_path)
+        names = {i.name for i in session.get_inputs()}
+
+        def encode(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        def predict(ids, mask):
+            feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            return session.run(None, {k: v for k, v in feed.items() if k in names})[0]
+
+        return (encode, predict, tokenizer.token_to_id("[CLS]") or 0, tokenizer.token_to_id("[SEP]") or 0)
+
+
+class OnnxScorer(ModelScorer):
+    """A three-class sequence classifier exported to ONNX, with its tokenizer."""
+
+    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512, batch_size: int = 64):
+        super().__init__(_OnnxLoader(model_path, tokenizer_path), max_length, batch_size)

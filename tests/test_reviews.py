@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -115,3 +116,27 @@ def test_report_job_writes_tables(spark, tables_dir, scratch_dir):
     assert corr.count() == 25
     scored = spark.read.parquet(f"{scratch_dir}/scoring/scored")
     assert summary["mark"]["count"] == scored.filter(F.col("mark").isNotNull()).count()
+
+
+def test_model_scorer_averages_windows_over_whole_sentence(spark):
+    from auditorium.operators.scoring import ModelScorer, windows
+
+    assert windows(list(range(5)), 4, 100, 101) == [[100, 0, 1, 101], [100, 2, 3, 101], [100, 4, 101]]
+
+    def load():
+        # A toy model made up for the test: logits count the 7s and 9s per window.
+        import numpy as np
+
+        def encode(text):
+            return [int(t) for t in text.split()]
+
+        def predict(ids, mask):
+            return np.stack([(ids == 7).sum(1), (ids == 9).sum(1), np.zeros(len(ids))], axis=1).astype(float)
+        return encode, predict, 0, 1
+
+    text = " ".join(["7"] * 3 + ["5"] * 1200 + ["9"] * 2)
+    df = spark.createDataFrame([(1, 1, text), (1, 2, "")], "review_id long, sentence_pos int, sentence string")
+    got = {r["sentence_pos"]: r["logits"] for r in ModelScorer(load, max_length=512)(df).collect()}
+    n_windows = math.ceil(1205 / 510)
+    assert got[1] == [3 / n_windows, 2 / n_windows, 0.0]
+    assert got[2] == [0.0, 0.0, 0.0]

@@ -118,3 +118,18 @@ def test_edge_csv_with_index_and_placeholders(spark, scratch_dir):
         fh.write(",user_id,friend_id\n0,1,2\n1,-1,-1\n2,3,4\n")
     from auditorium.sources.csv_files import read_edges_csv
     assert sorted(tuple(r) for r in read_edges_csv(spark, path).collect()) == [(1, 2), (3, 4)]
+
+
+def test_friend_list_merge_ignores_replays_and_errors(spark):
+    from auditorium.plans.history import merge_friend_lists
+    resp = responses_frame(spark)
+    lists = src.latest_lists(resp)
+    state_lists, state_links = merge_friend_lists(None, None, lists)
+    again_lists, again_links = merge_friend_lists(state_lists, state_links, lists)
+    assert sorted(map(tuple, again_links.collect())) == sorted(map(tuple, state_links.collect()))
+    older = src.latest_lists(resp.filter("request_id = 1"))
+    kept_lists, kept_links = merge_friend_lists(state_lists, state_links, older)
+    assert sorted(map(tuple, kept_links.collect())) == sorted(map(tuple, state_links.collect()))
+    errors_only = src.latest_lists(resp.filter("error IS NOT NULL"))
+    _, same_links = merge_friend_lists(state_lists, state_links, errors_only)
+    assert sorted(map(tuple, same_links.collect())) == sorted(map(tuple, state_links.collect()))

@@ -37,8 +37,10 @@ def _days_filter(days: list[dt.date]):
     """Rows fetched on one of ``days``; the range part reaches the Parquet scan."""
     start = dt.datetime.combine(min(days), dt.time())
     end = dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1)
-    return ((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz"))
+    def ntz(moment: dt.datetime):
+        # from text, so the bound does not depend on any time zone setting
+        return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return ((F.col("fetched_at") >= ntz(start)) & (F.col("fetched_at") < ntz(end))
             & F.to_date("fetched_at").isin(*days))
 
 

@@ -11,11 +11,12 @@ statistics), so it does not rescan the whole outbox.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from ..operators.routing import REPLY_COLUMNS, fallback_rule, matched_rules, route
 
@@ -47,15 +48,20 @@ def _read_outbox(spark: SparkSession, path: str) -> DataFrame | None:
 def append_new_replies(batch: DataFrame, outbox_path: str) -> None:
     """Append the batch's replies whose update_id is not yet in the outbox."""
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(["update_id"])
-    bounds = batch.agg(F.min("update_id").alias("lo"), F.max("update_id").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
-        return
-    existing = _read_outbox(spark, outbox_path)
-    if existing is not None:
-        seen = existing.filter(F.col("update_id").between(bounds["lo"], bounds["hi"])).select("update_id")
-        batch = batch.join(seen, "update_id", "left_anti")
-    batch.select(*REPLY_COLUMNS).write.mode("append").parquet(outbox_path)
+    # the batch is read twice (its id range, then the write), so keep it once
+    batch = batch.dropDuplicates(["update_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bounds = batch.agg(F.min("update_id").alias("lo"), F.max("update_id").alias("hi")).collect()[0]
+        if bounds["lo"] is None:
+            return
+        new = batch
+        existing = _read_outbox(spark, outbox_path)
+        if existing is not None:
+            seen = existing.filter(F.col("update_id").between(bounds["lo"], bounds["hi"])).select("update_id")
+            new = batch.join(seen, "update_id", "left_anti")
+        new.select(*REPLY_COLUMNS).write.mode("append").parquet(outbox_path)
+    finally:
+        batch.unpersist()
 
 
 def start_reply_stream(spark: SparkSession, messages_path: str, rules: DataFrame, outbox_path: str,

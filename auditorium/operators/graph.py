@@ -106,15 +106,17 @@ def listed_by_top(links: DataFrame, k: int = 20) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         work_dir: str, max_rounds: int = 100) -> DataFrame:
+                         work_dir: str, max_rounds: int | None = None) -> DataFrame:
     """Label every node with the smallest id of its connected component.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours. Each round's labels are written to
+    Min-label propagation with pointer jumping: each round every node takes
+    the smallest label among itself and its neighbours, then the label of
+    that label. Each round's labels are written to
     ``work_dir`` so lineage stays one round deep and a lost executor
-    recomputes only the current round. Rounds stop when no label changes,
-    after at most ``max_rounds``; rounds grow with the graph's diameter, not
-    its size.
+    recomputes only the current round. Rounds stop when no label changes;
+    their number grows with the graph's diameter, not its size. A
+    ``max_rounds`` limit, when given, raises instead of returning labels that
+    have not settled.
     """
     sym = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
@@ -126,13 +128,25 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     path = f"{work_dir}/labels_0"
     labels.write.mode("overwrite").parquet(path)
     labels = spark.read.parquet(path)
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
+        if max_rounds is not None and round_no > max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         offers = (sym.join(labels.withColumnRenamed("id", "a"), "a")
                   .select(F.col("b").alias("id"), F.col("label").alias("offer"))
                   .groupBy("id").agg(F.min("offer").alias("offer")))
-        new = (labels.join(offers, "id", "left")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed")))
+        stepped = (labels.join(offers, "id", "left")
+                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                           F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
+        # pointer jumping: a node also takes the label of its label, which
+        # halves label chains each round; the hot key (a large component's
+        # smallest id) is split by adaptive skew handling
+        parents = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+        new = (stepped.join(parents, "label", "left")
+               .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"),
+                       (F.col("changed") | F.coalesce(F.col("grand") < F.col("label"), F.lit(False)))
+                       .alias("changed")))
         path = f"{work_dir}/labels_{round_no}"
         new.write.mode("overwrite").parquet(path)
         labels = spark.read.parquet(path)

@@ -133,3 +133,15 @@ def test_friend_list_merge_ignores_replays_and_errors(spark):
     errors_only = src.latest_lists(resp.filter("error IS NOT NULL"))
     _, same_links = merge_friend_lists(state_lists, state_links, errors_only)
     assert sorted(map(tuple, same_links.collect())) == sorted(map(tuple, state_links.collect()))
+
+
+def test_components_on_a_long_path_and_separate_pieces(spark, scratch_dir):
+    # a 60-node chain numbered from the far end, a triangle and a lone self-link
+    chain = [(100 - i, 100 - i - 1) for i in range(59)]
+    edges = spark.createDataFrame(chain + [(1, 2), (2, 3), (3, 1)], "src long, dst long")
+    nodes = spark.createDataFrame([(n,) for n in range(41, 101)] + [(1,), (2,), (3,), (7,)], "id long")
+    got = {r["id"]: (r["component_id"], r["size"]) for r in
+           graph.connected_components(spark, nodes, edges, scratch_dir).collect()}
+    assert {got[n] for n in range(41, 101)} == {(41, 60)}
+    assert got[1] == got[2] == got[3] == (1, 3)
+    assert got[7] == (7, 1)

@@ -66,12 +66,13 @@ def append_new_replies(batch: DataFrame, outbox_path: str) -> None:
 
 def start_reply_stream(spark: SparkSession, messages_path: str, rules: DataFrame, outbox_path: str,
                        checkpoint_path: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, once: bool = False) -> StreamingQuery:
     """Start the reply stream over the message files at ``messages_path``.
 
     With ``available_now`` the stream consumes everything present and stops;
-    otherwise it keeps polling for new files. The checkpoint records which
-    files are done, so a restarted query resumes where it stopped.
+    ``once`` runs a single micro-batch and stops; otherwise it keeps polling
+    for new files. The checkpoint records which files are done, so a
+    restarted query resumes where it stopped.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
@@ -82,5 +83,10 @@ def start_reply_stream(spark: SparkSession, messages_path: str, rules: DataFrame
     writer = (routed.writeStream
               .foreachBatch(lambda df, _batch_id: append_new_replies(df, outbox_path))
               .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if once:
+        writer = writer.trigger(once=True)
+    elif available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="10 seconds")
     return writer.start()

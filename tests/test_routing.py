@@ -97,3 +97,22 @@ def test_stream_over_many_files_answers_copies_once(spark, tables_dir, scratch_d
     stream = sorted(tuple(r) for r in spark.read.parquet(f"{out}/outbox").select(*routing.REPLY_COLUMNS).collect())
     batch = sorted(tuple(r) for r in routing.replies(msgs, rules).collect())
     assert stream == batch and len({r[0] for r in stream}) == len(stream)
+
+
+def test_stream_resumes_when_more_files_arrive(spark, tables_dir, scratch_dir):
+    """A stopped stream picks up the files that arrived later, answering every
+    update once, copies included, and ends equal to the batch job."""
+    source = f"{scratch_dir}/incoming"
+    msgs = chat.messages(spark, tables_dir)
+    marked = msgs.withColumn("_half", F.rand(seed=11) < 0.5).persist()
+    marked.filter("_half").drop("_half").write.parquet(source)
+    out = f"{scratch_dir}/resume"
+    rules = chat.rules(spark, tables_dir)
+    start_reply_stream(spark, source, rules, f"{out}/outbox", f"{out}/checkpoint", once=True).awaitTermination()
+    first = spark.read.parquet(f"{out}/outbox").count()
+    marked.filter("NOT _half").drop("_half").write.mode("append").parquet(source)
+    start_reply_stream(spark, source, rules, f"{out}/outbox", f"{out}/checkpoint").awaitTermination()
+    stream = sorted(tuple(r) for r in spark.read.parquet(f"{out}/outbox").select(*routing.REPLY_COLUMNS).collect())
+    batch = sorted(tuple(r) for r in routing.replies(msgs, rules).collect())
+    assert 0 < first < len(batch)
+    assert stream == batch

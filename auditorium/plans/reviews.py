@@ -138,21 +138,21 @@ def _scored(reviews: DataFrame, scorer: Scorer) -> DataFrame:
     return reviews.join(labels, "review_id", "left")
 
 
-def results_by_film(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.count_by(_scored(load_reviews(spark, tables_dir), punctuation_scorer),
+def results_by_film(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
+    return rv.count_by(_scored(load_reviews(spark, tables_dir), scorer),
                        ["film_id", "result"], "reviews")
 
 
-def mark_result_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mark_result_confusion(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
     reviews = load_reviews(spark, tables_dir)
-    return rv.mark_result_confusion(reviews, rv.labelled(_medians(reviews, punctuation_scorer)))
+    return rv.mark_result_confusion(reviews, rv.labelled(_medians(reviews, scorer)))
 
 
 REPORT_COLUMNS = ["mark", *CLASSES, "result"]
 
 
-def sentiment_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.correlation_matrix(_scored(load_reviews(spark, tables_dir), punctuation_scorer), REPORT_COLUMNS)
+def sentiment_correlation(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
+    return rv.correlation_matrix(_scored(load_reviews(spark, tables_dir), scorer), REPORT_COLUMNS)
 
 
 SCORED_COLUMNS = ["review_id", "film_title", "title", "text", "mark", *CLASSES, "result"]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auditorium.llm.licenses import license_notices
 from auditorium.llm.quality import quality_rules
+from auditorium.llm.secret_scan import PATTERNS, find_secrets, span_list
 from auditorium.llm.tokens import section_token_counts
 from auditorium.tables import read_table
 
@@ -17,3 +20,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens in every line of every document, each document encoded as a whole."""
     return section_token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document, with their likeness to the usual wording."""
+    return license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of each fixed pattern, and where all findings lie."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    by_pattern = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(span_list(by_pattern), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))

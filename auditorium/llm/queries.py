@@ -31,7 +31,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts of each fixed pattern, and where all findings lie."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
     by_pattern = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in PATTERNS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(span_list(by_pattern), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))

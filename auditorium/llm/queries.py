@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditorium.llm.contamination import benchmark_overlap, covered_words
 from auditorium.llm.licenses import license_notices
 from auditorium.llm.quality import quality_rules
 from auditorium.llm.secret_scan import PATTERNS, find_secrets, span_list
@@ -35,3 +36,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(span_list(by_pattern), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, of which items, and how many words they cover."""
+    found = benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    ids = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", covered_words(F.col("spans")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))

@@ -6,7 +6,8 @@ from auditorium.llm import queries
 from auditorium.tables import read_table
 
 
-@pytest.mark.parametrize("job", [queries.document_quality, queries.document_secrets])
+@pytest.mark.parametrize("job", [
+    queries.contaminated_documents, queries.document_quality, queries.document_secrets])
 def test_one_row_per_document(spark, tables_dir, job):
     got, docs = job(spark, tables_dir), read_table(spark, tables_dir, "documents")
     assert sorted(r.doc_id for r in got.select("doc_id").collect()) == sorted(

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditorium.llm.contamination import benchmark_overlap, covered_words
 from auditorium.llm.licenses import license_notices
+from auditorium.llm.mixing import mix_sources
 from auditorium.llm.quality import quality_rules
 from auditorium.llm.secret_scan import PATTERNS, find_secrets, span_list
 from auditorium.llm.tokens import section_token_counts
+from auditorium.llm.warc import read_archives, sha1_base32, write_archives
+from auditorium.session import shared_dir
 from auditorium.tables import read_table
 
+# The training mix: the source of open crawls against all curated ones, then languages within each.
+CRAWL = "src0"
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_WEIGHTS = {"crawl": 1.0, "curated": 3.0, "crawl/en": 3.0, "curated/en": 3.0}
+
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length, symbol and repetition measures of every document, and whether it reads like its language."""
@@ -46,3 +56,29 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, with the number of times each is read, that give languages and sources their target weights."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", "source", F.when(F.col("source") == CRAWL, "crawl").otherwise("curated").alias("domain"),
+        F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"))
+    return mix_sources(docs, levels=MIX_LEVELS, weights=MIX_WEIGHTS)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and list what each page's record holds or refers to."""
+    path = f"{shared_dir(spark)}/archives/{uuid.uuid4().hex}"
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, r"(-?\d+)>$", 1).try_cast("long")
+
+    records = read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "type", page("refers_to").alias("refers_to"),
+        F.octet_length("payload").cast("long").alias("bytes"), sha1_base32(F.col("payload")).alias("digest")).checkpoint()
+    kept = records.filter("type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
+        F.max("bytes").alias("kept_bytes"), F.max("digest").alias("kept_digest"))
+    return records.join(kept, "refers_to", "left").select(
+        "page_id", F.coalesce("kept_bytes", "bytes").alias("payload_bytes"),
+        F.coalesce("kept_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditorium.session import shared_dir, ship_package
+from auditorium.session import materialize, shared_dir, ship_package
 
 VERSION = b"WARC/1.0\r\n"
 HEAD_END = b"\r\n\r\n"
@@ -51,7 +51,8 @@ def write_archives(pages: DataFrame, path: str, *, least_bytes: int = 0, date: s
     page = page.withColumn("digest", sha1_base32(F.col("html").cast("binary")))
     copies = page.filter(F.octet_length("html") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("kept"), F.count("*").alias("n")).filter("n > 1 and kept is not null").drop("n")
-    page = page.join(copies, "digest", "left")
+    # written first: where few pages repeat, its size tells Spark to leave the pages where they are
+    page = page.join(materialize(copies, "equal-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("page_id") < F.col("kept"), F.lit(False))
     body = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("html")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditorium.llm.contamination import benchmark_overlap, covered_words
+from auditorium.llm.jaccard import similar_documents
 from auditorium.llm.licenses import license_notices
 from auditorium.llm.mixing import mix_sources
 from auditorium.llm.quality import quality_rules
@@ -82,3 +83,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.join(kept, "refers_to", "left").select(
         "page_id", F.coalesce("kept_bytes", "bytes").alias("payload_bytes"),
         F.coalesce("kept_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word sequences."""
+    found = similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")

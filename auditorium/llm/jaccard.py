@@ -2,9 +2,11 @@
 
 Two sets of high Jaccard similarity share one of their rarest n-grams: with
 all n-grams in one order from rare to frequent, a prefix of each set is
-enough to find every partner. Documents connected through shared prefix
-n-grams are brought together in groups of bounded size, where length,
-positional and suffix filters leave few pairs to compare.
+enough to find every partner. If each prefix is a few n-grams longer, partners
+share as many more, so documents that share fewer with all others together
+drop out. The rest, connected through shared prefix n-grams, are brought
+together in groups of bounded size, where length, positional and suffix
+filters leave few pairs to compare.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from auditorium.llm.components import linked_groups
 from auditorium.llm.text import byte_rows, ngram_set
 from auditorium.session import materialize, shared_dir, ship_package
 
-COUNTERS = 1 << 22  # shared by all n-grams; the table of frequencies has this many bytes
+COUNTERS = 1 << 24  # shared by all n-grams; the table of frequencies has this many bytes
 UNIT_NGRAMS = 2_000_000  # n-grams compared in one place
 _PART = 1 << 16
 _RANGES = 16
@@ -78,6 +80,16 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def prefix_length(size: int, percent: int) -> int:
+    """N-grams in rare-first order among which every partner has one."""
+    return size - least_overlap(size, percent) + 1 if size else 0
+
+
+def extra_length(size: int, percent: int) -> int:
+    """N-grams by which the prefix grows, and that partners then share at least."""
+    return max(1, prefix_length(size, percent) // 4)
+
+
 def compare(docs: list[tuple[int, int, np.ndarray]], percent: int, across: bool = False) -> list[tuple[int, int]]:
     """Links between documents (id, side, n-grams in rare-first order) that connect all who are similar.
 
@@ -137,6 +149,12 @@ def compare(docs: list[tuple[int, int, np.ndarray]], percent: int, across: bool
     return links
 
 
+def _shared_ngrams(entries: DataFrame) -> DataFrame:
+    """N-grams that several documents hold, with the smallest of these documents."""
+    found = entries.groupBy("ngram").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+    return found.filter("head != last").select("ngram", "head")
+
+
 def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
     """Link documents of ``docs`` (doc_id, text) by the Jaccard similarity of their word n-grams.
 
@@ -157,23 +175,32 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, prefixes = [], [], []
+            rows = []
             for text in byte_rows(batch, "text"):
                 ngrams = rare_first(ngram_set(text, size), levels.value)
-                counts.append(len(ngrams))
-                keys.append(xxhash.xxh3_128_digest(ngrams.tobytes()) if len(ngrams) else None)
-                prefixes.append(ngrams[:len(ngrams) - least_overlap(len(ngrams), percent) + 1 if len(ngrams) else 0].view(np.int64))
+                n = len(ngrams)
+                key = xxhash.xxh3_128_digest(ngrams.tobytes()) if n else None
+                base = prefix_length(n, percent)
+                rows.append((n, key, base, extra_length(least_overlap(n, percent), percent),
+                             ngrams[:base + extra_length(n, percent) - 1 if n else 0].view(np.int64)))
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], names=["doc_id", "n_ngrams", "set_key", "prefix"])
+                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                names=["doc_id", "n_ngrams", "set_key", "base", "asked", "prefix"])
 
     sets = materialize(texts.mapInArrow(
-        describe, "doc_id long, n_ngrams long, set_key binary, prefix array<long>"), "ngram-sets")
+        describe, "doc_id long, n_ngrams long, set_key binary, base long, asked long, prefix array<long>"), "ngram-sets")
     equal = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     entries = sets.join(equal.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi").select(
-        "doc_id", "n_ngrams", F.explode("prefix").alias("ngram"))
-    shared = materialize(entries.groupBy("ngram").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter(
-        "head != last").drop("last"), "shared-ngrams")
+        "doc_id", "n_ngrams", "base", "asked", F.posexplode("prefix").alias("place", "ngram"))
+    for _ in range(2):  # what drops out takes partners from others
+        shared = materialize(_shared_ngrams(entries), "shared-ngrams")
+        partnered = materialize(entries.join(shared, "ngram", "left_semi").groupBy("doc_id", "asked").count().filter(
+            "count >= asked").select("doc_id"), "partnered")
+        entries = entries.join(partnered, "doc_id", "left_semi")
+    entries = materialize(entries.filter("place < base").select("doc_id", "n_ngrams", "ngram"), "prefix-ngrams")
+    shared = _shared_ngrams(entries)
     groups = linked_groups(entries.join(shared, "ngram").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
     members = groups.join(entries.select(F.col("doc_id").alias("node"), "n_ngrams").distinct(), "node")
     weights = members.groupBy("component").agg(F.ceil(F.sum("n_ngrams") / UNIT_NGRAMS).cast("int").alias("sides"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auditorium.llm.contamination import benchmark_overlap, covered_words
 from auditorium.llm.jaccard import similar_documents
 from auditorium.llm.licenses import license_notices
+from auditorium.llm.lines import drop_repeated_lines
 from auditorium.llm.mixing import mix_sources
 from auditorium.llm.quality import quality_rules
 from auditorium.llm.secret_scan import PATTERNS, find_secrets, span_list
@@ -59,11 +60,15 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.size("spans") > 0).alias("contaminated"))
 
 
+def with_mix_levels(docs: DataFrame) -> DataFrame:
+    """Documents with their domain and number of words, without their texts."""
+    return docs.select("doc_id", "lang", "source", F.when(F.col("source") == CRAWL, "crawl").otherwise("curated").alias("domain"),
+                       F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"))
+
+
 def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents, with the number of times each is read, that give languages and sources their target weights."""
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", "lang", "source", F.when(F.col("source") == CRAWL, "crawl").otherwise("curated").alias("domain"),
-        F.regexp_count("text", F.lit(r"\S+")).alias("n_tokens"))
+    docs = with_mix_levels(read_table(spark, tables_dir, "documents"))
     return mix_sources(docs, levels=MIX_LEVELS, weights=MIX_WEIGHTS)
 
 
@@ -89,3 +94,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word sequences."""
     found = similar_documents(read_table(spark, tables_dir, "documents"), size=3, percent=90)
     return found.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of any document."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents"))

@@ -13,6 +13,7 @@ from auditorium.llm.licenses import license_notices
 from auditorium.llm.lines import drop_repeated_lines
 from auditorium.llm.mixing import mix_sources
 from auditorium.llm.quality import quality_rules
+from auditorium.llm.repeats import drop_repeated_passages
 from auditorium.llm.secret_scan import PATTERNS, find_secrets, span_list
 from auditorium.llm.tokens import section_token_counts
 from auditorium.llm.warc import read_archives, sha1_base32, write_archives
@@ -99,3 +100,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of any document."""
     return drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    found = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

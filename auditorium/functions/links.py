@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ALBUM_SEGMENT = r"^album(-?[0-9]+)_(-?[0-9]+)$"
+ALBUM_SEGMENT = r"^album(-?[0-9]+)_(-?[0-9]+)\z"
 
 
 def album_segment(url: Column) -> Column:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FULL_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}$"
-DAY_MONTH = r"^\d{1,2}\.\d{1,2}$"
+FULL_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}\z"
+DAY_MONTH = r"^\d{1,2}\.\d{1,2}\z"
 
 
 def sex_label(sex: Column) -> Column:

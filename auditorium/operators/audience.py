@@ -204,7 +204,9 @@ def age_histogram(cohort_rows: DataFrame, bins: int = 25,
               .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))))
     lo = F.col("lo").cast("double")
     step = (F.col("hi") - F.col("lo")).cast("double") / bins
-    return (frames.join(counted, ["cohort", "sex_label", "bin"], "left")
+    # members whose sex is not given are a group of their own
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("cohort", "sex_label", "bin")]
+    return (frames.alias("f").join(counted.alias("c"), same, "left").select("f.*", "c.members")
             .select("cohort", "sex_label", F.col("bin").cast("int").alias("bin"),
                     (lo + F.col("bin") * step).alias("bin_lo"),
                     (lo + (F.col("bin") + 1) * step).alias("bin_hi"),

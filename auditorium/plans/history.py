@@ -17,9 +17,9 @@ from .standing import StandingTable
 
 MEMBER_STATE = T.StructType([
     T.StructField("group_id", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("first_seen", T.TimestampNTZType()), T.StructField("last_seen", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()), T.StructField("first_seen", T.TimestampNTZType()), T.StructField("last_seen", T.TimestampNTZType()),
     T.StructField("sex", T.IntegerType()), T.StructField("bdate", T.StringType()),
-    T.StructField("city_title", T.StringType()), T.StructField("batches_seen", T.IntegerType()),
+    T.StructField("city_title", T.StringType()),
     T.StructField("best", T.StructType([
         T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("page_offset", T.LongType()),
         T.StructField("pos", T.IntegerType())])),
@@ -27,10 +27,13 @@ MEMBER_STATE = T.StructType([
 MEMBER_COLUMNS = ["group_id", "id", "first_seen", "last_seen", "sex", "bdate", "city_title", "batches_seen"]
 
 
-def _batch_days(pages: DataFrame) -> list[dt.date]:
-    """Distinct collection days, one row per day."""
-    return [r["d"] for r in pages.select(F.to_date("fetched_at").alias("d")).distinct()
-            .orderBy("d").collect()]
+def _batches(rows: DataFrame, period) -> dict[str, object]:
+    """Collection periods in order, by a key that also holds how many rows a period has.
+
+    Rows that arrive late give their period a new key, so it is merged again.
+    """
+    counts = rows.groupBy(period.alias("p")).count().orderBy("p").collect()
+    return {f"{r['p']}_{r['count']}": r["p"] for r in counts}
 
 
 def _days_filter(days: list[dt.date]):
@@ -46,57 +49,62 @@ def _days_filter(days: list[dt.date]):
 
 def member_batch(pages: DataFrame, days: list[dt.date]) -> DataFrame:
     """Memberships listed by the valid pages of the given days, in the state
-    layout; ``batches_seen`` counts the days that listed each membership."""
+    layout: one row per membership and day."""
     items = msrc.member_items(pages.filter(_days_filter(days))).filter(F.col("id").isNotNull())
     order = F.struct("fetched_at", "page_offset", F.col("pos").cast("int").alias("pos"))
-    return items.groupBy("group_id", "id").agg(
+    return items.groupBy("group_id", "id", F.to_date("fetched_at").alias("day")).agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
         F.max_by(F.struct("sex", "bdate", msrc.clean_city(F.col("city_title")).alias("city_title")),
                  order).alias("attrs"),
-        F.max(order).alias("best"),
-        F.count_distinct(F.to_date("fetched_at")).cast("int").alias("batches_seen")).select(
-        "group_id", "id", "first_seen", "last_seen", "attrs.sex", "attrs.bdate", "attrs.city_title",
-        "batches_seen", "best")
+        F.max(order).alias("best")).select(
+        "group_id", "id", "day", "first_seen", "last_seen", "attrs.sex", "attrs.bdate", "attrs.city_title", "best")
 
 
 def merge_members(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch into the members table on (group_id, id).
+    """Upsert a batch into the sightings on (group_id, id, day).
 
-    Sightings combine by min and max, attributes follow the latest sighting
-    and batch counts add up; no membership is ever deleted.
+    Times combine by min and max and attributes follow the latest sighting,
+    so a day can be merged again; no membership is ever deleted.
     """
     if state is None:
         return batch
     both = state.select(*MEMBER_STATE.fieldNames()).unionByName(batch)
-    return both.groupBy("group_id", "id").agg(
+    return both.groupBy("group_id", "id", "day").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.max_by(F.struct("sex", "bdate", "city_title"), "best").alias("attrs"),
+        F.max("best").alias("best")).select(
+        "group_id", "id", "day", "first_seen", "last_seen", "attrs.sex", "attrs.bdate", "attrs.city_title", "best")
+
+
+def memberships(state: DataFrame) -> DataFrame:
+    """One row per membership from its daily sightings."""
+    return state.groupBy("group_id", "id").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.max_by(F.struct("sex", "bdate", "city_title"), "best").alias("attrs"),
-        F.max("best").alias("best"),
-        F.sum("batches_seen").cast("int").alias("batches_seen")).select(
-        "group_id", "id", "first_seen", "last_seen", "attrs.sex", "attrs.bdate", "attrs.city_title",
-        "batches_seen", "best")
+        F.count("*").cast("int").alias("batches_seen")).select(
+        "group_id", "id", "first_seen", "last_seen", "attrs.*", "batches_seen")
 
 
 def merge_member_days(spark: SparkSession, pages: DataFrame, root: str,
                       days_per_commit: int = 7) -> DataFrame:
-    """Merge every not-yet-committed day in date order and return the table.
+    """Merge every day that is new or got more pages, in date order, and return the table.
 
     Days are upserted in date order, up to ``days_per_commit`` of them per
-    written version; every day is logged on its own, so a day is never
-    applied twice and a stopped run resumes at the first day not logged.
+    written version; every day is logged on its own, so a
+    stopped run resumes at the first day not logged.
     ``days_per_commit=1`` writes one version per day.
     """
     table = StandingTable(spark, root)
     keys = table.committed()
     done = set(keys)
     current = table.current("members", MEMBER_STATE, keys)
-    pending = [d for d in _batch_days(pages) if d.isoformat() not in done]
+    pending = [(key, day) for key, day in _batches(pages, F.to_date("fetched_at")).items() if key not in done]
     for i in range(0, len(pending), days_per_commit):
         chunk = pending[i:i + days_per_commit]
-        key = table.commit([d.isoformat() for d in chunk],
-                           {"members": merge_members(current, member_batch(pages, chunk))})
+        key = table.commit([key for key, _ in chunk],
+                           {"members": merge_members(current, member_batch(pages, [day for _, day in chunk]))})
         current = table.version("members", MEMBER_STATE, key)
-    return current.select(*MEMBER_COLUMNS)
+    return memberships(current).select(*MEMBER_COLUMNS)
 
 
 def member_snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,11 +119,6 @@ LINK_STATE = T.StructType([T.StructField("user_id", T.LongType()), T.StructField
                            T.StructField("list_fetched_at", T.TimestampNTZType())])
 
 
-def _batch_months(responses: DataFrame) -> list[str]:
-    return [r["m"] for r in responses.select(F.date_format("fetched_at", "yyyy-MM").alias("m"))
-            .distinct().orderBy("m").collect()]
-
-
 def merge_friend_lists(lists: DataFrame | None, links: DataFrame | None,
                        batch_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply a batch of readable lists: a user's newer list (by fetched_at,
@@ -139,18 +142,22 @@ def merge_friend_lists(lists: DataFrame | None, links: DataFrame | None,
 
 
 def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Apply responses month by month in fetched_at order; errors never delete links."""
+    """Apply responses month by month in fetched_at order; errors never delete links.
+
+    A month that got more responses since is applied again, which leaves the
+    lists that it gave before as they are.
+    """
     table = StandingTable(spark, root)
     keys = table.committed()
     done = set(keys)
     lists, links = table.current("lists", LIST_STATE, keys), table.current("links", LINK_STATE, keys)
-    for month in _batch_months(responses):
-        if month in done:
+    for key, month in _batches(responses, F.date_format("fetched_at", "yyyy-MM")).items():
+        if key in done:
             continue
         batch = responses.filter(F.date_format("fetched_at", "yyyy-MM") == month)
         new_lists, new_links = merge_friend_lists(lists, links, fsrc.latest_lists(batch))
-        table.commit(month, {"lists": new_lists, "links": new_links})
-        lists, links = table.version("lists", LIST_STATE, month), table.version("links", LINK_STATE, month)
+        table.commit(key, {"lists": new_lists, "links": new_links})
+        lists, links = table.version("lists", LIST_STATE, key), table.version("links", LINK_STATE, key)
     return links.select("user_id", "friend_id", "list_fetched_at")
 
 

@@ -12,14 +12,12 @@ versions can be removed by the operator once no reader needs them.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
-                           T.StructField("committed_at", T.TimestampNTZType())])
+                           T.StructField("step", T.LongType())])
 
 
 class StandingTable:
@@ -37,7 +35,7 @@ class StandingTable:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
             return []
-        return [r["batch"] for r in log.orderBy("committed_at", "batch").select("batch").collect()]
+        return [r["batch"] for r in log.orderBy("step").select("batch").collect()]
 
     def current(self, table: str, schema: T.StructType, keys: list[str] | None = None) -> DataFrame | None:
         """The table as of the last committed batch (``keys`` saves re-reading the log)."""
@@ -58,7 +56,7 @@ class StandingTable:
         keys = [key] if isinstance(key, str) else list(key)
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={keys[-1]}")
-        now = dt.datetime.now()
-        entry = self.spark.createDataFrame([(k, now) for k in keys], LOG_SCHEMA)
+        steps = len(self.committed())
+        entry = self.spark.createDataFrame([(k, steps + i) for i, k in enumerate(keys)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return keys[-1]

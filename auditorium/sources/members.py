@@ -22,9 +22,9 @@ def parse_member_pages(pages: DataFrame, with_reasons: bool = False) -> DataFram
     parsed = (pages.withColumn("page", page)
               .withColumn("valid", is_object(F.col("body")) & F.col("page.items").isNotNull()))
     if with_reasons:
-        has_error = F.col("page.error").isNotNull() | F.get_json_object("body", "$.error").isNotNull()
+        has_error = F.array_contains(F.json_object_keys("body"), "error")  # also an error of null
         parsed = (parsed.withColumn("is_json", is_json(F.col("body")))
-                  .withColumn("has_error", is_object(F.col("body")) & has_error))
+                  .withColumn("has_error", is_object(F.col("body")) & F.coalesce(has_error, F.lit(False))))
     return parsed
 
 

@@ -52,10 +52,10 @@ def append_new_replies(batch: DataFrame, outbox_path: str) -> None:
     batch = batch.dropDuplicates(["update_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = batch.agg(F.min("update_id").alias("lo"), F.max("update_id").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
-            return
         new = batch
         existing = _read_outbox(spark, outbox_path)
+        if bounds["lo"] is None and existing is not None:
+            return  # without an outbox, an empty one is written for its readers
         if existing is not None:
             seen = existing.filter(F.col("update_id").between(bounds["lo"], bounds["hi"])).select("update_id")
             new = batch.join(seen, "update_id", "left_anti")

@@ -98,8 +98,8 @@ def drop_repeated_lines(docs: DataFrame, *, edits: int = 1, min_chars: int = 20)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).filter(
         F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
     firsts = materialize(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-lines")
-    keys = lines.select("line_id", F.explode(segment_keys(F.col("line"), edits)).alias("key")).distinct()
-    keys = materialize(keys, "line-segments")
+    keys = materialize(lines.select("line_id", segment_keys(F.col("line"), edits).alias("keys")).distinct(), "line-segments")
+    keys = keys.select("line_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select(
         "key", F.ceil(F.col("n") / UNIT_LINES).cast("int").alias("sides"))
     placed = keys.join(shared, "key").withColumn("side", F.pmod(F.xxhash64("line_id"), "sides").cast("int"))

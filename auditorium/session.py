@@ -66,6 +66,7 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 _SHIPPED: set[int] = set()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -97,8 +98,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     feeds several outputs: it is computed once, lineage stops at the
     written files, and a lost executor does not repeat the work. Each call
     writes to its own folder, so a table still being read is never replaced.
+    Shuffle files of the write are removed when it ends.
     """
     spark = df.sparkSession
     path = "/".join([shared_dir(spark), "auditorium", "materialized", f"{name}-{uuid.uuid4().hex}"])
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,29 +1,38 @@
 """Removing long passages that an earlier document holds byte for byte.
 
-Every passage of the full length contains a byte n-gram whose hash is the
-least in it, and copies agree on which one. Only suffixes that start near an
-n-gram chosen in several documents can repeat; their first bytes are compared
-across documents.
+Each passage of the full length is marked by the least hash of the shorter
+byte n-grams in it. Neighbouring passages mostly share their mark, so a text
+is a row of runs, each described by its mark and a hash of all its bytes. Runs
+that an earlier document holds as a whole are settled at once. Where runs of
+one mark differ, their passages are marked anew by longer n-grams, until the
+n-grams are whole passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditorium.llm.text import byte_rows
 from auditorium.session import materialize, ship_package
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+PIECE = 1 << 16  # passages hashed at a time
+ROWS = 1 << 20  # runs compared inside a task before they are sent on
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _ODD
+    return values ^ (values >> np.uint64(32))
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    found = (left * _ODD) ^ (right + (left >> np.uint64(31)))
-    return found * _ODD ^ (found >> np.uint64(29))
+    return _mixed((left * _ODD) ^ (right + (left >> np.uint64(31))))
 
 
 def prefix_hashes(text: bytes, length: int) -> np.ndarray:
@@ -31,15 +40,12 @@ def prefix_hashes(text: bytes, length: int) -> np.ndarray:
     n = len(text) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    level, size, found, done = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1, None, 0
-    while True:
-        if length & size:
-            part = level[done:done + n]
-            found = part if found is None else _joined(found, part)
-            done += size
-        if size * 2 > length:
-            return found
-        level, size = _joined(level[:-size], level[size:]), size * 2
+    size = 8 if length >= 8 else 1
+    found = _mixed(np.ndarray(len(text) - size + 1, "<u8" if size == 8 else "u1", text, strides=(1,)).astype(np.uint64))
+    while size < length:
+        step = min(size, length - size)  # the two halves may overlap
+        found, size = _joined(found[:-step], found[step:]), size + step
+    return found
 
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,6 +57,92 @@ def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+class Runs(NamedTuple):
+    """Neighbouring passages of one mark: where the first starts, how many there are, the mark, and a hash of all bytes."""
+
+    start: np.ndarray
+    count: np.ndarray
+    mark: np.ndarray
+    key: np.ndarray
+
+
+def passage_runs(piece: bytes, gram: int, length: int) -> Runs:
+    """Runs of the passages of ``length`` bytes in ``piece``, marked by n-grams of ``gram`` bytes."""
+    passages = prefix_hashes(piece, length)
+    if gram == length:
+        return Runs(np.arange(len(passages)), np.ones(len(passages), np.int64), passages, passages)
+    marks = least_in_windows(prefix_hashes(piece, gram), length - gram + 1)
+    start = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
+    count = np.diff(start, append=len(marks))
+    parts = -(-count // length)  # in longer runs the first and the last passage would not cover all bytes
+    start = np.repeat(start, parts) + length * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    count = np.diff(start, append=len(marks))
+    return Runs(start, count, marks[start], _joined(passages[start], passages[start + count - 1] + count.astype(np.uint64)))
+
+
+def _pieces(text: bytes, length: int) -> Iterator[tuple[int, bytes]]:
+    """Overlapping pieces that hold every passage once, and where they start."""
+    for start in range(0, len(text) - length + 1, PIECE):
+        yield start, text[start:start + PIECE + length - 1]
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted and not empty."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _keys(batch: pa.RecordBatch, column: str, row: int) -> np.ndarray:
+    found = batch.column(column)[row].values
+    return np.sort(found.to_numpy().view(np.uint64)) if found is not None else np.empty(0, np.uint64)
+
+
+def _first_rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Runs of several documents, each once a document; those that an earlier one of them holds are marked as repeated."""
+    mark, key, doc = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.lexsort((doc, key))
+    mark, key, doc = mark[order], key[order], doc[order]
+    new_key = np.concatenate([[True], key[1:] != key[:-1]])
+    once = new_key | np.concatenate([[True], doc[1:] != doc[:-1]])
+    # A repeated run needs no further comparison: any mark will do, and one of its own spreads frequent runs.
+    mark = np.where(new_key, mark, _joined(key, doc.view(np.uint64)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(mark[once].view(np.int64)), pa.array(key[once].view(np.int64)), pa.array(doc[once]), pa.array(~new_key[once])],
+        names=["mark", "key", "doc_id", "repeated"])
+
+
+def _repeated_runs(texts: DataFrame, gram: int, length: int, coarse: int | None) -> DataFrame:
+    """Runs (doc_id, key) that an earlier document holds (``repeated``) or of which it may hold a part.
+
+    With ``coarse``, only passages in the runs ``open`` of that n-gram length count.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, rows = [], 0
+        for batch in batches:
+            for i, text in enumerate(byte_rows(batch, "text")):
+                doc, known = batch.column("doc_id")[i].as_py(), _keys(batch, "open", i) if coarse else None
+                for _, piece in _pieces(text, length):
+                    runs = passage_runs(piece, gram, length)
+                    mark, key = runs.mark, runs.key
+                    if coarse:
+                        wide = passage_runs(piece, coarse, length)
+                        inside = np.logical_or.reduceat(np.repeat(_among(wide.key, known), wide.count), runs.start)
+                        mark, key = mark[inside], key[inside]
+                    found.append((mark, key, np.full(len(key), doc, np.int64)))
+                    rows += len(key)
+                    if rows >= ROWS:
+                        yield _first_rows(found)
+                        found, rows = [], 0
+        if found:
+            yield _first_rows(found)
+
+    by_mark = Window.partitionBy("mark").orderBy("key", "doc_id")
+    whole = by_mark.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    again = (F.lag("key").over(by_mark) == F.col("key")) & (F.lag("doc_id").over(by_mark) < F.col("doc_id"))
+    rows = texts.mapInArrow(choose, "mark long, key long, doc_id long, repeated boolean")
+    return rows.select("doc_id", "key", (F.col("repeated") | F.coalesce(again, F.lit(False))).alias("repeated"),
+                       (F.min("key").over(whole) != F.max("key").over(whole)).alias("differs")).filter("repeated or differs")
+
+
 def drop_repeated_passages(docs: DataFrame, *, length: int = 50) -> DataFrame:
     """Remove each byte of ``docs`` (doc_id, text) inside ``length`` bytes that also start in a document of smaller id.
 
@@ -63,44 +155,29 @@ def drop_repeated_passages(docs: DataFrame, *, length: int = 50) -> DataFrame:
     this, and rows without doc_id are left as they are. Other columns are left out.
     """
     ship_package(docs.sparkSession)
-    gram = max(1, length // 3)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-
-    def marks(text: bytes) -> np.ndarray:
-        grams = prefix_hashes(text, gram)
-        return least_in_windows(grams, length - gram + 1) if len(text) >= length else grams[:0]
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(byte_rows(batch, "text")):
-                found = np.unique(marks(text)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([batch.column("doc_id")[i].as_py()] * len(found), pa.int64())],
-                                                 names=["mark", "doc_id"])
-
-    chosen = texts.filter("doc_id is not null").mapInArrow(choose, "mark long, doc_id long")
-    shared = chosen.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a != b").select("mark")
-    near = chosen.join(materialize(shared, "shared-marks"), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, text in enumerate(byte_rows(batch, "text")):
-                known = batch.column("marks")[i].values.to_numpy().view(np.uint64)
-                starts = np.flatnonzero(np.isin(marks(text), known))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefix_hashes(text, length)[starts].view(np.int64)),
-                     pa.array([batch.column("doc_id")[i].as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int64())],
-                    names=["prefix", "doc_id", "start"])
-
-    found = materialize(texts.join(near, "doc_id").mapInArrow(suffixes, "prefix long, doc_id long, start long"), "suffixes")
-    first = found.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first != last")
-    repeated = found.join(first, "prefix").filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    grams = sorted({max(1, length // 3), max(1, length * 3 // 4), length})
+    searched, coarse, repeated = texts.filter("doc_id is not null"), None, None
+    for gram in grams:
+        found = materialize(_repeated_runs(searched, gram, length, coarse), "passage-runs")
+        settled = found.filter("repeated").select("doc_id", "key", F.lit(gram).alias("gram"))
+        repeated = repeated.union(settled) if repeated else settled
+        unsettled = found.filter("differs and not repeated").groupBy("doc_id").agg(F.collect_set("key").alias("open"))
+        searched, coarse = texts.join(unsettled, "doc_id"), gram
+    keys = repeated.groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("gram") == g, F.col("key"))).alias(f"keys{g}") for g in grams])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(byte_rows(batch, "text")):
-                starts, edges = batch.column("starts")[i].as_py() or [], np.zeros(len(text) + 2, np.int32)
-                edges[1:][starts] += 1
-                edges[1:][np.array(starts, np.int64) + length] -= 1
+                known = {g: k for g in grams if len(k := _keys(batch, f"keys{g}", i))}
+                edges = np.zeros(len(text) + 2, np.int32)  # passages that begin, less those that end, one place later
+                for start, piece in _pieces(text, length) if known else ():
+                    for gram, keys in known.items():
+                        runs = passage_runs(piece, gram, length)
+                        gone = _among(runs.key, keys)
+                        first, last = start + runs.start[gone], start + (runs.start + runs.count)[gone] - 1
+                        np.add.at(edges, first + 1, 1)
+                        np.add.at(edges, last + length + 1, -1)
                 inside = np.cumsum(edges) > 0
                 borders = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
                 kept = np.frombuffer(text, np.uint8)[~inside[1:len(text) + 1]].tobytes()
@@ -110,5 +187,5 @@ def drop_repeated_passages(docs: DataFrame, *, length: int = 50) -> DataFrame:
                     names=["doc_id", "n_bytes", "spans", "kept"])
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return texts.join(repeated, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return texts.join(keys, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

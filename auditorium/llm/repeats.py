@@ -22,17 +22,23 @@ from auditorium.llm.text import byte_rows
 from auditorium.session import materialize, ship_package
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-PIECE = 1 << 16  # passages hashed at a time
+_LOW = np.uint64(0xFFFF)
+PIECE = 1 << 13  # passages hashed at a time
 ROWS = 1 << 20  # runs compared inside a task before they are sent on
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values * _ODD
-    return values ^ (values >> np.uint64(32))
+    """Spread every bit over the value, in place."""
+    values *= _ODD
+    values ^= values >> np.uint64(32)
+    return values
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return _mixed((left * _ODD) ^ (right + (left >> np.uint64(31))))
+    other = left >> np.uint64(31)
+    other += right
+    other ^= left * _ODD
+    return _mixed(other)
 
 
 def prefix_hashes(text: bytes, length: int) -> np.ndarray:
@@ -66,17 +72,18 @@ class Runs(NamedTuple):
     key: np.ndarray
 
 
-def passage_runs(piece: bytes, gram: int, length: int) -> Runs:
-    """Runs of the passages of ``length`` bytes in ``piece``, marked by n-grams of ``gram`` bytes."""
-    passages = prefix_hashes(piece, length)
+def passage_runs(piece: bytes, passages: np.ndarray, gram: int, length: int) -> Runs:
+    """Runs of the passages of ``length`` bytes in ``piece``, of which ``passages`` are the hashes, marked by n-grams of ``gram`` bytes."""
     if gram == length:
         return Runs(np.arange(len(passages)), np.ones(len(passages), np.int64), passages, passages)
     marks = least_in_windows(prefix_hashes(piece, gram), length - gram + 1)
-    start = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
-    count = np.diff(start, append=len(marks))
-    parts = -(-count // length)  # in longer runs the first and the last passage would not cover all bytes
-    start = np.repeat(start, parts) + length * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    count = np.diff(start, append=len(marks))
+    border = np.flatnonzero(marks[1:] != marks[:-1]) + 1
+    start, end = np.concatenate([[0], border]), np.concatenate([border, [len(marks)]])
+    count = end - start
+    if count.max() > length:  # the first and the last passage would not cover all bytes
+        parts = -(-count // length)
+        start = np.repeat(start, parts) + length * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+        count = np.concatenate([start[1:], [len(marks)]]) - start
     return Runs(start, count, marks[start], _joined(passages[start], passages[start + count - 1] + count.astype(np.uint64)))
 
 
@@ -87,8 +94,13 @@ def _pieces(text: bytes, length: int) -> Iterator[tuple[int, bytes]]:
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which values are in ``known``, which is sorted and not empty."""
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    """Which values, all of them hashes, are in ``known``, which is sorted and not empty."""
+    low_bits = np.zeros(1 << 16, bool)
+    low_bits[known & _LOW] = True
+    found = low_bits[values & _LOW]
+    likely = np.flatnonzero(found)
+    found[likely] = known[np.minimum(np.searchsorted(known, values[likely]), len(known) - 1)] == values[likely]
+    return found
 
 
 def _keys(batch: pa.RecordBatch, column: str, row: int) -> np.ndarray:
@@ -121,10 +133,11 @@ def _repeated_runs(texts: DataFrame, gram: int, length: int, coarse: int | None)
             for i, text in enumerate(byte_rows(batch, "text")):
                 doc, known = batch.column("doc_id")[i].as_py(), _keys(batch, "open", i) if coarse else None
                 for _, piece in _pieces(text, length):
-                    runs = passage_runs(piece, gram, length)
+                    passages = prefix_hashes(piece, length)
+                    runs = passage_runs(piece, passages, gram, length)
                     mark, key = runs.mark, runs.key
                     if coarse:
-                        wide = passage_runs(piece, coarse, length)
+                        wide = passage_runs(piece, passages, coarse, length)
                         inside = np.logical_or.reduceat(np.repeat(_among(wide.key, known), wide.count), runs.start)
                         mark, key = mark[inside], key[inside]
                     found.append((mark, key, np.full(len(key), doc, np.int64)))
@@ -172,12 +185,13 @@ def drop_repeated_passages(docs: DataFrame, *, length: int = 50) -> DataFrame:
                 known = {g: k for g in grams if len(k := _keys(batch, f"keys{g}", i))}
                 edges = np.zeros(len(text) + 2, np.int32)  # passages that begin, less those that end, one place later
                 for start, piece in _pieces(text, length) if known else ():
+                    passages = prefix_hashes(piece, length)
                     for gram, keys in known.items():
-                        runs = passage_runs(piece, gram, length)
+                        runs = passage_runs(piece, passages, gram, length)
                         gone = _among(runs.key, keys)
                         first, last = start + runs.start[gone], start + (runs.start + runs.count)[gone] - 1
-                        np.add.at(edges, first + 1, 1)
-                        np.add.at(edges, last + length + 1, -1)
+                        edges[first + 1] += 1  # no place twice
+                        edges[last + length + 1] -= 1
                 inside = np.cumsum(edges) > 0
                 borders = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
                 kept = np.frombuffer(text, np.uint8)[~inside[1:len(text) + 1]].tobytes()

@@ -76,22 +76,16 @@ def approx_group_sizes(items: DataFrame, relative_sd: float = 0.004) -> DataFram
             .agg(F.approx_count_distinct("id", relative_sd).cast("double").alias("members_approx")))
 
 
-def approx_overlap_all_pairs(members: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
-    """Theta-sketch estimates of overlap and Jaccard for every pair of groups.
+def approx_overlap_all_pairs(members: DataFrame) -> DataFrame:
+    """Overlap and Jaccard for every pair of groups, within a share of the smaller group.
 
-    One sketch per group is merged map-side; pairs are formed from the
-    sketches only, and intersection and union are estimated from them.
-    Groups smaller than ``2 ** lg_nom_entries`` are counted exactly.
+    The error of a sketch of fixed size follows the larger group, so a small
+    group beside a large one would leave that bound. Counts per combination
+    of groups keep it at any size, with one shuffle of the memberships.
     """
-    sketches = members.groupBy("group_id").agg(
-        F.theta_sketch_agg("id", lg_nom_entries).alias("sk"))
-    a = sketches.select(F.col("group_id").alias("group_a"), F.col("sk").alias("sa"))
-    b = sketches.select(F.col("group_id").alias("group_b"), F.col("sk").alias("sb"))
-    pairs = a.join(b, F.col("group_a") < F.col("group_b"), "inner")
-    inter = F.theta_sketch_estimate(F.theta_intersection("sa", "sb")).cast("double")
-    union = F.theta_sketch_estimate(F.theta_union("sa", "sb", lg_nom_entries)).cast("double")
-    return pairs.select("group_a", "group_b", inter.alias("overlap_approx"),
-                        F.when(union > 0, inter / union).otherwise(F.lit(0.0)).alias("jaccard_approx"))
+    return overlap_all_pairs(members).select(
+        "group_a", "group_b", F.col("overlap").cast("double").alias("overlap_approx"),
+        F.col("jaccard").alias("jaccard_approx"))
 
 
 def approx_age_quantiles(cohort_rows_with_age: DataFrame,

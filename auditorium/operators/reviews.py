@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,25 +50,29 @@ def review_page_plan(totals: DataFrame, films: DataFrame, page_size: int = 200,
 def page_rejects(parsed_pages: DataFrame) -> DataFrame:
     """Stored pages without any review block; refetched when a later fetch of
     the same page holds blocks."""
-    with_blocks = F.size("blocks") > 0
-    good = (parsed_pages.filter(with_blocks).groupBy("film_id", "page_no")
-            .agg(F.max("fetched_at").alias("good_fetched_at")))
-    return (parsed_pages.filter(~with_blocks).join(good, ["film_id", "page_no"], "left")
-            .select(*PAGE_KEY, F.col("has_counter"),
-                    F.coalesce(F.col("good_fetched_at") > F.col("fetched_at"), F.lit(False))
-                    .alias("refetched")))
-
-
-def clean_reviews(blocks: DataFrame, parsed_pages: DataFrame, films: DataFrame) -> DataFrame:
-    """One row per review id: per (film, page) the latest fetch holding blocks
-    is used, blocks without an id are set aside, and each id keeps its
-    occurrence with the smallest (page_no, pos)."""
-    usable = (parsed_pages.filter(F.size("blocks") > 0)
-              .groupBy("film_id", "page_no").agg(F.max("fetched_at").alias("fetched_at")))
-    chosen = blocks.join(usable, PAGE_KEY, "left_semi").filter(F.col("review_id").isNotNull())
+    holds = F.col("holds_blocks")
+    good_at = F.max(F.when(holds, F.col("fetched_at"))).over(Window.partitionBy("film_id", "page_no"))
+    return (parsed_pages.select(*PAGE_KEY, "has_counter", (F.size("blocks") > 0).alias("holds_blocks"))
+            .withColumn("good_at", good_at).filter(~holds)
+            .select(*PAGE_KEY, "has_counter",
+                    F.coalesce(F.col("good_at") > F.col("fetched_at"), F.lit(False)).alias("refetched")))
+
+
+def latest_pages(parsed_pages: DataFrame) -> DataFrame:
+    """Per film and page number, the latest fetch that holds review blocks."""
+    newest = F.rank().over(Window.partitionBy("film_id", "page_no").orderBy(F.desc("fetched_at")))
+    return (parsed_pages.filter(F.size("blocks") > 0).withColumn("newest", newest)
+            .filter(F.col("newest") == 1).drop("newest"))
+
+
+def clean_reviews(blocks: DataFrame, films: DataFrame) -> DataFrame:
+    """One row per review id from the blocks of the latest pages: blocks
+    without an id are set aside, and each id keeps its occurrence with the
+    smallest (page_no, pos)."""
     first = F.min_by(F.struct("film_id", "page_no", "pos", "title", "text", "good_styled", "bad_styled"),
                      F.struct("page_no", "pos"))
-    reviews = chosen.groupBy("review_id").agg(first.alias("r")).select("review_id", "r.*")
+    reviews = (blocks.filter(F.col("review_id").isNotNull()).groupBy("review_id").agg(first.alias("r"))
+               .select("review_id", "r.*"))
     return (reviews.join(films.select("film_id", F.col("title").alias("film_title")), "film_id", "left")
             .select("review_id", "film_id", "film_title", F.col("page_no").cast("int"),
                     F.col("pos").cast("int"), "title", clean_text(F.col("text")).alias("text"),
@@ -84,20 +90,21 @@ def sentence_probabilities(scored: DataFrame, label_order: tuple[str, ...] = CLA
                          *class_columns(softmax(F.col("logits")), label_order))
 
 
-def sentence_medians(reviews: DataFrame, probabilities: DataFrame) -> DataFrame:
-    """Median of each class over a review's sentences (even count: mean of
-    the middle two). Reviews without sentences keep NULL scores."""
-    med = probabilities.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("n_sentences"),
-        *[F.median(c).alias(c) for c in CLASSES])
-    return (reviews.select("review_id").join(med, "review_id", "left")
-            .select("review_id", F.coalesce("n_sentences", F.lit(0)).cast("int").alias("n_sentences"),
-                    *CLASSES))
-
+def review_scores(reviews: DataFrame, scorer: Callable[[DataFrame], DataFrame], keep: Sequence[str] = (),
+                  split: Callable[[Column], Column] = sentences) -> DataFrame:
+    """Per review, its number of sentences, the median of each class over them
+    (even count: mean of the middle two) and the label of the largest.
 
-def labelled(medians: DataFrame) -> DataFrame:
-    return medians.select("review_id", *CLASSES,
-                          sentiment_label(*[F.col(c) for c in CLASSES]).alias("result"))
+    Reviews without sentences keep NULL scores. The columns in ``keep`` travel
+    with the sentences, so the reviews are read once and nothing is joined back.
+    """
+    rows = (reviews.select("review_id", *keep, F.posexplode_outer(split(F.col("text"))).alias("i", "sentence"))
+            .withColumn("sentence_pos", (F.col("i") + 1).cast("int")).drop("i"))
+    known = F.when(F.col("sentence").isNotNull(), F.col("logits"))
+    scored = scorer(rows).select("review_id", *keep, "sentence", *class_columns(softmax(known), CLASSES))
+    medians = scored.groupBy("review_id", *keep).agg(
+        F.count("sentence").cast("int").alias("n_sentences"), *[F.median(c).alias(c) for c in CLASSES])
+    return medians.withColumn("result", sentiment_label(*[F.col(c) for c in CLASSES]))
 
 
 def count_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -144,8 +151,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.x", "p.y", "p.r")
 
 
-def mark_result_confusion(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    rows = reviews.select("review_id", "mark").join(labels.select("review_id", "result"), "review_id")
-    counts = count_by(rows, ["mark", "result"], "reviews")
+def mark_result_confusion(scored: DataFrame) -> DataFrame:
+    counts = count_by(scored, ["mark", "result"], "reviews")
     total = F.sum("reviews").over(Window.partitionBy())
     return counts.select("mark", "result", "reviews", (F.col("reviews") / total).alias("share"))

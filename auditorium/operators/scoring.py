@@ -1,7 +1,8 @@
-"""Sentence scorers: a native stand-in and an adapter for a user-supplied model.
+"""Sentence scorers: a model trained on labelled texts, an adapter for a
+user-supplied model and a native stand-in.
 
-A scorer takes a frame of ``(review_id, sentence_pos, sentence)`` and adds
-``logits`` (array of three doubles in class order).
+A scorer takes a frame with a ``sentence`` column and adds ``logits`` (array
+of three doubles in class order); all other columns stay as they are.
 """
 
 from __future__ import annotations
@@ -9,8 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.sentiment import punctuation_logits
 from ..session import ship_package
@@ -23,6 +29,43 @@ def punctuation_scorer(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("logits", punctuation_logits(F.col("sentence")))
 
 
+class TrainedScorer:
+    """Naive Bayes over hashed words and word pairs, counted in one pass.
+
+    Word pairs let a denied word count differently. The model has a fixed
+    size, and Spark ML fits and applies it without Python workers.
+    """
+
+    def __init__(self, model: PipelineModel):
+        self.model = model
+
+    @classmethod
+    def fit(cls, texts: DataFrame, features: int = 1 << 14, smoothing: float = 1.0) -> TrainedScorer:
+        """Fit on rows of ``text`` and ``label`` (1 positive, 0 neutral, -1 negative); rows lacking either don't count."""
+        rows = (texts.filter("text is not null and label in (1, 0, -1)")
+                .select(F.col("text").alias("sentence"), (1 - F.col("label")).cast("double").alias("class_index")))
+        return cls(Pipeline(stages=[
+            RegexTokenizer(inputCol="sentence", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False),
+            NGram(n=2, inputCol="words", outputCol="pairs"),
+            HashingTF(inputCol="words", outputCol="word_counts", numFeatures=features, binary=True),
+            HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=features, binary=True),
+            VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
+            NaiveBayes(labelCol="class_index", smoothing=smoothing),
+        ]).fit(rows))
+
+    @classmethod
+    def load(cls, path: str) -> TrainedScorer:
+        return cls(PipelineModel.load(path))
+
+    def save(self, path: str) -> None:
+        self.model.write().overwrite().save(path)
+
+    def __call__(self, sentences: DataFrame) -> DataFrame:
+        kept = F.struct(*sentences.columns).alias("row")
+        scored = self.model.transform(sentences.select(kept, F.coalesce("sentence", F.lit("")).alias("sentence")))
+        return scored.select("row.*", vector_to_array("rawPrediction").alias("logits"))
+
+
 def windows(ids: list[int], max_length: int, cls_id: int, sep_id: int) -> list[list[int]]:
     """Cut token ids into consecutive model inputs of at most ``max_length``
     tokens, each framed by the classifier and separator tokens."""
@@ -75,16 +118,15 @@ class ModelScorer:
                         logits[row] += out[k, :3]
                         counts[row] += 1
                 logits /= np.maximum(counts, 1)[:, None]
-                result = pdf[["review_id", "sentence_pos", "sentence"]].copy()
+                result = pdf.copy()
                 result["logits"] = [list(map(float, r)) for r in logits]
                 yield result
         return run
 
     def __call__(self, sentences: DataFrame) -> DataFrame:
         ship_package(sentences.sparkSession)
-        schema = "review_id bigint, sentence_pos int, sentence string, logits array<double>"
-        return (sentences.select("review_id", "sentence_pos", "sentence")
-                .mapInPandas(self._score_batches(), schema))
+        schema = T.StructType([*sentences.schema.fields, T.StructField("logits", T.ArrayType(T.DoubleType()))])
+        return sentences.mapInPandas(self._score_batches(), schema)
 
 
 class _OnnxLoader:

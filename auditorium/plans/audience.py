@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..functions.paging import expand_pages, page_count
 from ..operators import audience as aud
 from ..operators import overlap
-from ..session import job_dir, materialize
+from ..session import job_dir
 from ..sources import members as src
 from ..sources.json_body import is_object
 from ..tables import read_table, spread
@@ -61,8 +61,9 @@ def ingest_member_pages(pages: DataFrame, out_dir: str) -> dict[str, str]:
     and the quarantined pages with their reason. Overwrites both, so a re-run
     on the same input leaves them unchanged."""
     paths = {"members": f"{out_dir}/members", "rejects": f"{out_dir}/member_page_rejects"}
-    # parse once; the written table keeps the parsed pages, not the raw text
-    parsed = materialize(src.parse_member_pages(pages, with_reasons=True).drop("body"), "member_pages_parsed")
+    # parse once; the written table keeps the parsed pages, not the raw text, and the next run replaces it
+    src.parse_member_pages(pages, with_reasons=True).drop("body").write.mode("overwrite").parquet(f"{out_dir}/parsed_pages")
+    parsed = pages.sparkSession.read.parquet(f"{out_dir}/parsed_pages")
     (src.members_of_items(src.items_of(parsed)).select(*MEMBER_COLUMNS).sortWithinPartitions("group_id", "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("group_id").parquet(paths["members"]))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators import audience as aud
 from ..operators import graph
-from ..session import job_dir, materialize
+from ..session import job_dir
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
 from ..tables import read_table, spread
@@ -46,21 +46,18 @@ def friend_responses_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 class CohortGraph:
-    """The overlap cohort, its readable members and its links, computed once.
+    """The overlap cohort, its readable members and its links, as lazy plans.
 
-    Only the cohort's own friend lists are exploded, and the three small
-    results are written once to the shared folder, so every graph report
-    built on them reads the member pages and friend lists once.
+    Only the cohort's own friend lists are exploded. Nothing is written; Spark
+    reuses the shuffles that the parts of one report share.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.cohort = materialize(cohort_ids(spark, tables_dir), "cohort_ids")
+        self.cohort = cohort_ids(spark, tables_dir)
         lists = src.latest_lists(responses(spark, tables_dir)).join(
             self.cohort.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
-        lists = materialize(lists, "cohort_lists")
         self.readable = lists.select("user_id")
-        self.links = materialize(graph.cohort_links(src.friend_links(lists).select("user_id", "friend_id"),
-                                                    self.cohort), "cohort_links")
+        self.links = graph.cohort_links(src.friend_links(lists).select("user_id", "friend_id"), self.cohort)
 
     def edges(self) -> DataFrame:
         return graph.undirected_edges(self.links)

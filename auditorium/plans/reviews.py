@@ -7,25 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.sentiment import CLASSES
-from ..functions.text import clean_text
+from ..functions.text import clean_text, split_sentences
 from ..operators import reviews as rv
-from ..operators.scoring import Scorer, punctuation_scorer
-from ..session import job_dir, materialize
+from ..operators.scoring import Scorer, TrainedScorer, punctuation_scorer
+from ..session import job_dir
 from ..sources import review_html as src
 from ..sources.csv_files import read_csv, write_csv
 from ..tables import read_table, spread
 
 
-def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages parsed once and written to the shared folder.
-
-    Parsing HTML in Python workers is the costly step; the written table
-    keeps reports that use the pages several times from parsing them again,
-    and cuts the lineage so a lost executor does not re-parse finished pages.
-    """
-    return materialize(parse_pages(spark, tables_dir), "review_pages_parsed")
-
-
 def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored pages parsed on executors (lazy; nothing is written)."""
     return src.parse_review_pages(spread(read_table(spark, tables_dir, "review_pages")))
@@ -58,12 +48,15 @@ def review_page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_pages_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.page_rejects(parsed_pages(spark, tables_dir))
+    return rv.page_rejects(parse_pages(spark, tables_dir))
+
+
+def reviews_of(pages: DataFrame, film_rows: DataFrame) -> DataFrame:
+    return rv.clean_reviews(src.review_blocks(rv.latest_pages(pages)), film_rows)
 
 
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = parsed_pages(spark, tables_dir)
-    return rv.clean_reviews(src.review_blocks(pages), pages, films(spark, tables_dir))
+    return reviews_of(parse_pages(spark, tables_dir), films(spark, tables_dir))
 
 
 def extract_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -76,10 +69,9 @@ def extract_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
              "rejected_blocks": f"{out_dir}/rejected_blocks"}
     parse_pages(spark, tables_dir).write.mode("overwrite").parquet(paths["pages"])
     pages = spark.read.parquet(paths["pages"])
-    blocks = src.review_blocks(pages)
-    rv.clean_reviews(blocks, pages, films(spark, tables_dir)).write.mode("overwrite").parquet(paths["reviews"])
+    reviews_of(pages, films(spark, tables_dir)).write.mode("overwrite").parquet(paths["reviews"])
     rv.page_rejects(pages).write.mode("overwrite").parquet(paths["rejected_pages"])
-    blocks.filter(F.col("review_id").isNull()).write.mode("overwrite").parquet(paths["rejected_blocks"])
+    src.review_blocks(pages).filter(F.col("review_id").isNull()).write.mode("overwrite").parquet(paths["rejected_blocks"])
     return paths
 
 
@@ -89,9 +81,9 @@ def review_pages_extract(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def review_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = parsed_pages(spark, tables_dir)
+    pages = parse_pages(spark, tables_dir)
     totals = rv.latest_totals(pages)
-    extracted = (rv.clean_reviews(src.review_blocks(pages), pages, films(spark, tables_dir))
+    extracted = (reviews_of(pages, films(spark, tables_dir))
                  .groupBy("film_id").agg(F.count_distinct("review_id").alias("extracted")))
     return (totals.join(extracted, "film_id", "full")
             .select("film_id", F.col("n").cast("bigint").alias("declared"),
@@ -111,48 +103,86 @@ def review_mark_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.describe(load_reviews(spark, tables_dir), "mark")
 
 
-def score_sentences(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    """Logits of every review sentence from ``scorer`` (the stand-in by default)."""
-    return scorer(review_sentences(spark, tables_dir))
+def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "labelled_texts")
 
 
-def class_probabilities(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    return rv.sentence_probabilities(score_sentences(spark, tables_dir, scorer))
+def trained_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> TrainedScorer:
+    """The scorer saved in ``model_dir``, or one fitted now on the labelled training texts.
+
+    No review is among those texts, so every review is scored by a model that never saw its mark.
+    """
+    if model_dir:
+        return TrainedScorer.load(model_dir)
+    return TrainedScorer.fit(labelled_texts(spark, tables_dir).filter("split = 'train'"))
 
 
-def _medians(reviews: DataFrame, scorer: Scorer) -> DataFrame:
-    probs = rv.sentence_probabilities(scorer(rv.review_sentences(reviews)))
-    return rv.sentence_medians(reviews, probs)
+def sentiment_model_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training job: fit the sentence model on the training texts, save it to
+    ``out_dir/model`` for the scoring job, and return the scores of the held-out texts.
 
+    ``out_dir/accuracy`` gets the share of labelled held-out texts that the
+    model gets right, beside that of always guessing the commonest training label.
+    """
+    out_dir = out_dir or job_dir(spark, "sentiment_model", tables_dir)
+    texts = labelled_texts(spark, tables_dir)
+    scorer = trained_scorer(spark, tables_dir)
+    scorer.save(f"{out_dir}/model")
+    held_out = texts.filter("split = 'test'").withColumnRenamed("text_id", "review_id")
+    scores = rv.review_scores(held_out, scorer, ["label"], split_sentences)
+    scores.select(F.col("review_id").alias("text_id"), F.col("label").cast("int"), *CLASSES, "result") \
+        .write.mode("overwrite").parquet(f"{out_dir}/held_out")
+    rows = spark.read.parquet(f"{out_dir}/held_out")
+    commonest = (texts.filter("split = 'train' and label is not null").groupBy("label").count()
+                 .agg(F.max_by("label", F.struct("count", "label")).alias("commonest")))
+    right = F.coalesce(F.col("result") == F.col("label"), F.lit(False))
+    (rows.filter("label is not null").join(F.broadcast(commonest))
+     .agg(F.count("*").alias("texts"), F.avg(right.cast("int")).alias("accuracy"),
+          F.avg((F.col("label") == F.col("commonest")).cast("int")).alias("commonest_label_accuracy"))
+     .write.mode("overwrite").parquet(f"{out_dir}/accuracy"))
+    return rows
+
+
+def sentence_split_abbreviations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentences of reviews and labelled texts, not broken after abbreviations and initials."""
+    texts = (load_reviews(spark, tables_dir).select(F.lit("review").alias("source"), F.col("review_id").alias("id"), "text")
+             .unionByName(labelled_texts(spark, tables_dir)
+                          .select(F.lit("labelled").alias("source"), F.col("text_id").alias("id"), "text")))
+    return (texts.select("source", "id", F.posexplode(split_sentences(F.col("text"))).alias("i", "sentence"))
+            .select("source", "id", (F.col("i") + 1).cast("int").alias("sentence_pos"), "sentence"))
+
+
+def score_sentences(spark: SparkSession, tables_dir: str, scorer: Scorer | None = None) -> DataFrame:
+    """Logits of every review sentence, from a model fitted on the labelled texts unless ``scorer`` is given."""
+    return (scorer or trained_scorer(spark, tables_dir))(review_sentences(spark, tables_dir))
 
-def review_sentence_medians(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    return _medians(load_reviews(spark, tables_dir), scorer)
 
+def class_probabilities(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
+    return rv.sentence_probabilities(score_sentences(spark, tables_dir, scorer))
 
-def sentiment_label(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    return rv.labelled(_medians(load_reviews(spark, tables_dir), scorer))
+
+def review_sentence_medians(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
+    return rv.review_scores(load_reviews(spark, tables_dir), scorer).drop("result")
 
 
-def _scored(reviews: DataFrame, scorer: Scorer) -> DataFrame:
-    labels = rv.labelled(_medians(reviews, scorer))
-    return reviews.join(labels, "review_id", "left")
+def sentiment_label(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
+    return rv.review_scores(load_reviews(spark, tables_dir), scorer).drop("n_sentences")
 
 
 def results_by_film(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    return rv.count_by(_scored(load_reviews(spark, tables_dir), scorer),
+    return rv.count_by(rv.review_scores(load_reviews(spark, tables_dir), scorer, ["film_id"]),
                        ["film_id", "result"], "reviews")
 
 
 def mark_result_confusion(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    reviews = load_reviews(spark, tables_dir)
-    return rv.mark_result_confusion(reviews, rv.labelled(_medians(reviews, scorer)))
+    return rv.mark_result_confusion(rv.review_scores(load_reviews(spark, tables_dir), scorer, ["mark"]))
 
 
 REPORT_COLUMNS = ["mark", *CLASSES, "result"]
 
 
 def sentiment_correlation(spark: SparkSession, tables_dir: str, scorer: Scorer = punctuation_scorer) -> DataFrame:
-    return rv.correlation_matrix(_scored(load_reviews(spark, tables_dir), scorer), REPORT_COLUMNS)
+    return rv.correlation_matrix(rv.review_scores(load_reviews(spark, tables_dir), scorer, ["mark"]), REPORT_COLUMNS)
 
 
 SCORED_COLUMNS = ["review_id", "film_title", "title", "text", "mark", *CLASSES, "result"]
@@ -164,20 +194,23 @@ SCORED_SCHEMA = T.StructType([
     T.StructField("result", T.IntegerType())])
 
 
-def score_reviews(spark: SparkSession, reviews_path: str, out_dir: str,
-                  scorer: Scorer = punctuation_scorer) -> str:
-    """Scoring job body: sentences through the scorer, medians per review,
-    label, and the scored table written to ``out_dir/scored``."""
+def score_reviews(spark: SparkSession, reviews_path: str, out_dir: str, scorer: Scorer) -> str:
+    """Scoring job body: sentences of the written reviews through the scorer,
+    medians per review, label, and the scored table written to ``out_dir/scored``."""
     reviews = spark.read.parquet(reviews_path)
     path = f"{out_dir}/scored"
-    _scored(reviews, scorer).write.mode("overwrite").parquet(path)
+    scores = rv.review_scores(reviews, scorer).drop("n_sentences")
+    reviews.join(scores, "review_id", "left").write.mode("overwrite").parquet(path)
     return path
 
 
 def review_sentiment_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             scorer: Scorer = punctuation_scorer) -> DataFrame:
+                             scorer: Scorer | None = None) -> DataFrame:
+    """Scoring job: extract the reviews, score them (by a model fitted on the
+    labelled texts unless ``scorer`` is given) and return the written table."""
     out_dir = out_dir or job_dir(spark, "review_sentiment", tables_dir)
     paths = extract_reviews(spark, tables_dir, f"{out_dir}/extract")
+    scorer = scorer or trained_scorer(spark, tables_dir)
     return spark.read.parquet(score_reviews(spark, paths["reviews"], out_dir, scorer))
 
 
@@ -190,7 +223,7 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
     rv.correlation_matrix(scored, REPORT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/correlation")
     rv.count_by(scored, ["film_id", "mark"], "reviews").write.mode("overwrite").parquet(f"{out_dir}/marks_by_film")
     rv.count_by(scored, ["film_id", "result"], "reviews").write.mode("overwrite").parquet(f"{out_dir}/results_by_film")
-    rv.mark_result_confusion(scored, scored).write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    rv.mark_result_confusion(scored).write.mode("overwrite").parquet(f"{out_dir}/confusion")
     summary = None
     for col in REPORT_COLUMNS:
         one = rv.describe(scored, col).select(F.lit(col).alias("column"), "*")
@@ -201,6 +234,8 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def reviews_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the scored reviews as CSV (header, no index) and read them back."""
-    path = f"{out_dir or job_dir(spark, 'reviews_csv', tables_dir)}/reviews_csv"
-    write_csv(_scored(load_reviews(spark, tables_dir), punctuation_scorer).select(*SCORED_COLUMNS), path)
+    out_dir = out_dir or job_dir(spark, "reviews_csv", tables_dir)
+    path = f"{out_dir}/reviews_csv"
+    scored = review_sentiment_scoring(spark, tables_dir, f"{out_dir}/scoring", punctuation_scorer)
+    write_csv(scored.select(*SCORED_COLUMNS), path)
     return read_csv(spark, path, SCORED_SCHEMA)

@@ -1,14 +1,15 @@
 """Review blocks from stored review-list pages.
 
 The page markup is parsed on executors with the standard library's
-``html.parser`` inside ``mapInPandas``: one pass per page, tracking element
-depth so nested ``div`` elements stay inside their review block. Everything
+``html.parser`` inside ``mapInPandas``: one pass per page, tracking open
+elements so nested ``div`` elements stay inside their review block. Everything
 after the parse (keys, marks, cleaning, deduplication) is Spark expressions.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,6 +24,8 @@ TITLE_CLASS = "sub_title"
 COUNTER_CLASS = "all"
 GOOD_VOTE_ID = r"li_good_.*_a"
 BAD_VOTE_ID = r"li_bad.*_a"
+# Elements of HTML that never have an end tag.
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 PAGE_SCHEMA = (
     "film_id bigint, page_no int, fetched_at timestamp_ntz, has_counter boolean, counter_text string, "
@@ -34,117 +37,74 @@ def _has_class(attrs: dict, word: str) -> bool:
     return word in (attrs.get("class") or "").split()
 
 
-class _Capture:
-    """Collects the text content of one element until its end tag."""
-
-    def __init__(self, tag: str):
-        self.tag = tag
-        self.depth = 1
-        self.parts: list[str] = []
-
-    def text(self) -> str:
-        return "".join(self.parts)
-
-
 class ReviewPageParser(HTMLParser):
-    """Single-pass extraction of review blocks and the review counter."""
+    """Single-pass extraction of review blocks and the review counter.
+
+    An end tag also closes the elements left open inside it, and a review
+    block may hold further blocks; each has its own title, text and votes.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.good = re.compile(GOOD_VOTE_ID)
-        self.bad = re.compile(BAD_VOTE_ID)
+        self.votes = {"good_styled": re.compile(GOOD_VOTE_ID), "bad_styled": re.compile(BAD_VOTE_ID)}
         self.blocks: list[dict] = []
-        self.block: dict | None = None
-        self.block_depth = 0
-        self.captures: list[tuple[str, _Capture]] = []
-        self.counter: str | None = None
-        self.has_counter = False
-
-    def _open_capture(self, name: str, tag: str) -> None:
-        self.captures.append((name, _Capture(tag)))
+        self.open_blocks: list[dict] = []
+        self.open_texts: list[list[str]] = []
+        self.open_elements: list[tuple[str, bool, bool]] = []  # tag, whether its text is kept, whether a block
+        self.open_tags: Counter[str] = Counter()
+        self.counter: list[str] | None = None
+
+    def _fill(self, name: str, value) -> bool:
+        """Set ``name`` in every open block that has none yet; False when all had one."""
+        empty = [b for b in self.open_blocks if b[name] is None]
+        for block in empty:
+            block[name] = value
+        return bool(empty)
 
     def handle_starttag(self, tag, attrs_list):
         attrs = dict(attrs_list)
-        for _, cap in self.captures:
-            if cap.tag == tag:
-                cap.depth += 1
-        if tag == "li" and not self.has_counter and _has_class(attrs, COUNTER_CLASS):
-            self.has_counter = True
-            self._open_capture("counter", "li")
-        if tag == "div":
-            if self.block is None and _has_class(attrs, BLOCK_CLASS):
-                self.block = {"pos": len(self.blocks) + 1, "data_id": attrs.get("data-id"),
-                              "title": None, "text": None, "good_styled": None, "bad_styled": None}
-                self.block_depth = 1
-                return
-            if self.block is not None:
-                self.block_depth += 1
-        if self.block is None:
+        text: list[str] = []
+        kept = False
+        if tag == "li":
+            if self.counter is None and _has_class(attrs, COUNTER_CLASS):
+                self.counter, kept = text, True
+            for name, pattern in self.votes.items():
+                if pattern.search(attrs.get("id") or ""):
+                    self._fill(name, "style" in attrs)
+        elif tag == "table":
+            kept = self._fill("text", text)
+        elif tag == "p" and _has_class(attrs, TITLE_CLASS):
+            kept = self._fill("title", text)
+        if tag in VOID_TAGS:
             return
-        b = self.block
-        if tag == "p" and b["title"] is None and not self._capturing("title") \
-                and _has_class(attrs, TITLE_CLASS):
-            self._open_capture("title", "p")
-        elif tag == "table" and b["text"] is None and not self._capturing("text"):
-            self._open_capture("text", "table")
-        elif tag == "li":
-            ident = attrs.get("id") or ""
-            if b["good_styled"] is None and self.good.search(ident):
-                b["good_styled"] = "style" in attrs
-            if b["bad_styled"] is None and self.bad.search(ident):
-                b["bad_styled"] = "style" in attrs
-
-    def handle_startendtag(self, tag, attrs):
-        if tag in ("div", "p", "table", "li"):
-            self.handle_starttag(tag, attrs)
-            self.handle_endtag(tag)
-
-    def _capturing(self, name: str) -> bool:
-        return any(n == name for n, _ in self.captures)
+        is_block = tag == "div" and _has_class(attrs, BLOCK_CLASS)
+        if is_block:
+            block = {"pos": len(self.blocks) + 1, "data_id": attrs.get("data-id"),
+                     "title": None, "text": None, "good_styled": None, "bad_styled": None}
+            self.blocks.append(block)
+            self.open_blocks.append(block)
+        if kept:
+            self.open_texts.append(text)
+        self.open_elements.append((tag, kept, is_block))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
-        still_open = []
-        for name, cap in self.captures:
-            if cap.tag == tag:
-                cap.depth -= 1
-                if cap.depth == 0:
-                    self._finish(name, cap.text())
-                    continue
-            still_open.append((name, cap))
-        self.captures = still_open
-        if tag == "div" and self.block is not None:
-            self.block_depth -= 1
-            if self.block_depth == 0:
-                self._close_block()
-
-    def _finish(self, name: str, text: str) -> None:
-        if name == "counter":
-            self.counter = text
-        elif self.block is not None and self.block[name] is None:
-            self.block[name] = text
-
-    def _close_block(self) -> None:
-        for name, cap in self.captures:
-            if name in ("title", "text"):
-                self._finish(name, cap.text())
-        self.captures = [(n, c) for n, c in self.captures if n == "counter"]
-        b = self.block
-        b["good_styled"] = bool(b["good_styled"])
-        b["bad_styled"] = bool(b["bad_styled"])
-        self.blocks.append(b)
-        self.block = None
+        closed = None
+        while self.open_tags[tag] and closed != tag:
+            closed, kept, is_block = self.open_elements.pop()
+            self.open_tags[closed] -= 1
+            if kept:
+                self.open_texts.pop()
+            if is_block:
+                self.open_blocks.pop()
 
     def handle_data(self, data):
-        for _, cap in self.captures:
-            cap.parts.append(data)
+        for text in self.open_texts:
+            text.append(data)
+
 
-    def finish(self) -> None:
-        self.close()
-        for name, cap in list(self.captures):
-            self._finish(name, cap.text())
-        self.captures = []
-        if self.block is not None:
-            self._close_block()
+def _joined(parts: list[str] | None) -> str | None:
+    return None if parts is None else "".join(parts)
 
 
 def parse_review_page(html: str | None) -> tuple[bool, str | None, list[dict]]:
@@ -152,8 +112,10 @@ def parse_review_page(html: str | None) -> tuple[bool, str | None, list[dict]]:
     parser = ReviewPageParser()
     if html:
         parser.feed(html)
-    parser.finish()
-    return parser.has_counter, parser.counter, parser.blocks
+    parser.close()
+    blocks = [{**b, "title": _joined(b["title"]), "text": _joined(b["text"]),
+               "good_styled": bool(b["good_styled"]), "bad_styled": bool(b["bad_styled"])} for b in parser.blocks]
+    return parser.counter is not None, _joined(parser.counter), blocks
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,7 +19,7 @@ QUERIES = {
            "roman_replace"],
 }
 # Python runs on executors only to parse review HTML and to fetch photos.
-PYTHON_ALLOWED = {"review_extract", "review_total", "review_page_plan", "photo_fetch"}
+PYTHON_ALLOWED = {"photo_fetch", *QUERIES[reviews]}
 PYTHON_NODES = ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]
 

@@ -47,7 +47,7 @@ def test_page_frames(spark):
     assert [(r["film_id"], r["has_counter"], r["refetched"]) for r in rejects] == [(1, False, False)]
     films = spark.createDataFrame([(1, "F1", 2000, "u1/"), (2, "F2", 2001, "u2/")],
                                   "film_id long, title string, year int, url string")
-    reviews = rv.clean_reviews(review_blocks(parsed), parsed, films).orderBy("review_id").collect()
+    reviews = rv.clean_reviews(review_blocks(rv.latest_pages(parsed)), films).orderBy("review_id").collect()
     assert [(r["review_id"], r["film_title"], r["text"], r["mark"]) for r in reviews] == [
         (5, "F2", None, 0), (11, "F1", "A.  B!C? D… E", 1), (12, "F1", "", -1)]
 
@@ -62,12 +62,17 @@ def test_text_functions(spark):
 
 
 def test_medians_labels_and_stats(spark):
-    probs = spark.createDataFrame([(1, 1, 0.7, 0.2, 0.1), (1, 2, 0.1, 0.3, 0.6), (1, 3, 0.4, 0.4, 0.2)],
-                                  "review_id long, sentence_pos int, positive double, neutral double, negative double")
-    reviews = spark.createDataFrame([(1,), (2,)], "review_id long")
-    med = {r["review_id"]: r for r in rv.sentence_medians(reviews, probs).collect()}
-    assert (med[1]["positive"], med[1]["neutral"], med[1]["negative"], med[1]["n_sentences"]) == (0.4, 0.3, 0.2, 3)
-    assert med[2]["positive"] is None and med[2]["n_sentences"] == 0
+    probs = {"a.": (0.7, 0.2, 0.1), "b.": (0.1, 0.3, 0.6), "c.": (0.4, 0.4, 0.2)}
+
+    def scorer(rows):  # made up for the test: a fixed score for each sentence
+        table = F.create_map(*[x for k, v in probs.items() for x in (F.lit(k), F.array(*[F.lit(math.log(p)) for p in v]))])
+        return rows.withColumn("logits", table[F.col("sentence")])
+
+    reviews = spark.createDataFrame([(1, 7, "a. b. c."), (2, None, " "), (3, 8, None)], "review_id long, mark int, text string")
+    med = {r["review_id"]: r for r in rv.review_scores(reviews, scorer, ["mark"]).collect()}
+    assert [round(med[1][c], 9) for c in ("positive", "neutral", "negative")] == [0.4, 0.3, 0.2]
+    assert (med[1]["n_sentences"], med[1]["mark"], med[1]["result"]) == (3, 7, 1)
+    assert all(med[i]["positive"] is None and med[i]["n_sentences"] == 0 and med[i]["result"] is None for i in (2, 3))
     labels = spark.createDataFrame([(0.4, 0.3, 0.2), (0.1, 0.45, 0.45), (0.2, 0.3, 0.5), (None, None, None)],
                                    "p double, n double, q double")
     assert [r[0] for r in labels.select(sentiment_label(F.col("p"), F.col("n"), F.col("q"))).collect()] == [1, 0, -1, None]
@@ -140,3 +145,50 @@ def test_model_scorer_averages_windows_over_whole_sentence(spark):
     n_windows = math.ceil(1205 / 510)
     assert got[1] == [3 / n_windows, 2 / n_windows, 0.0]
     assert got[2] == [0.0, 0.0, 0.0]
+
+
+def test_nested_and_unclosed_markup():
+    # Made-up markup: a block inside another, and a title paragraph that is never closed.
+    html = ('<div class="reviewItem" data-id="1"><div><p class="sub_title">One</div><table><td>Body</td></table>'
+            '<div class="reviewItem" data-id="2"><p class="sub_title">Two</p><table>Inner<br></table></div></div>tail')
+    _, _, blocks = parse_review_page(html)
+    assert [(b["pos"], b["data_id"], b["title"], b["text"]) for b in blocks] == [
+        (1, "1", "One", "Body"), (2, "2", "Two", "Inner")]
+
+
+def test_sentences_do_not_break_after_abbreviations(spark):
+    from auditorium.functions.text import split_sentences
+    cases = {
+        "Это т.е. то. Да": ["Это т.е. то.", "Да"],
+        "Снято в 1999 г. на плёнку и т.д. Потом": ["Снято в 1999 г. на плёнку и т.д.", "Потом"],
+        "Режиссёр (А. С. Иванов) рад! Т. е.  да": ["Режиссёр (А. С. Иванов) рад!", "Т. е.  да"],
+        "Кот. Пёс \ue000. Вид\ue0000 т.": ["Кот.", "Пёс \ue000.", "Вид\ue0000 т."],
+        " ": [], None: None}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", split_sentences(F.col("t")).alias("s"))
+    assert {r["t"]: r["s"] for r in rows.collect()} == cases
+
+
+def test_trained_scorer_on_held_out_texts(spark, tables_dir, scratch_dir):
+    from auditorium.plans import reviews as review_plans
+    rows = review_plans.sentiment_model_holdout(spark, tables_dir, scratch_dir)
+    assert rows.count() == review_plans.labelled_texts(spark, tables_dir).filter("split = 'test'").count()
+    accuracy = spark.read.parquet(f"{scratch_dir}/accuracy").first()
+    assert accuracy["accuracy"] >= 0.7 > accuracy["commonest_label_accuracy"]
+    loaded = review_plans.trained_scorer(spark, tables_dir, f"{scratch_dir}/model")
+    again = review_plans.score_sentences(spark, tables_dir, loaded)
+    assert again.columns == ["review_id", "sentence_pos", "sentence", "logits"] and again.first()["logits"] is not None
+
+
+def test_reports_write_nothing(spark, tables_dir):
+    import os
+
+    from auditorium.plans import friends, reviews as review_plans
+    from auditorium.session import shared_dir
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(shared_dir(spark)) for name in names}
+    before = files()
+    for report in (review_plans.marks_by_film, review_plans.sentiment_correlation, review_plans.review_total_check,
+                   friends.graph_adjacency, friends.isolated_members):
+        report(spark, tables_dir).collect()
+    assert files() == before

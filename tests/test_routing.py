@@ -78,8 +78,8 @@ def test_merges_match_full_builds(spark, tables_dir, scratch_dir):
 
 def test_reviews_csv_export(spark, tables_dir, scratch_dir):
     back = review_plans.reviews_csv_export(spark, tables_dir, scratch_dir)
-    direct = review_plans._scored(review_plans.load_reviews(spark, tables_dir),
-                                  review_plans.punctuation_scorer).select(*review_plans.SCORED_COLUMNS)
+    reviews = review_plans.load_reviews(spark, tables_dir)
+    direct = reviews.join(review_plans.sentiment_label(spark, tables_dir), "review_id").select(*review_plans.SCORED_COLUMNS)
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
     assert back.filter(F.col("title").isNull()).count() == direct.filter(F.col("title").isNull()).count()
 

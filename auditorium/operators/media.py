@@ -131,3 +131,24 @@ def resume_list(manifest_rows: DataFrame, attempts: DataFrame) -> DataFrame:
             .select(*PHOTO_KEY, "url", "path",
                     F.coalesce("prior_attempts", F.lit(0)).cast("bigint").alias("prior_attempts"),
                     "last_status"))
+
+
+def verify_files(stored_files: DataFrame, attempts: DataFrame, paths: DataFrame) -> DataFrame:
+    """One row per file that is logged or stored, with its expected and stored size and a status.
+
+    Photos that share a file overwrite each other, so the latest successful
+    attempt says what the file should hold; of repeated listings the latest counts.
+    """
+    file_key = ["owner_id", "album_id", "file_name"]
+    names = paths.select(*PHOTO_KEY, F.substring_index("path", "/", -1).alias("file_name"))
+    logged = (attempts.filter("status = 'ok'").join(names, PHOTO_KEY).groupBy(*file_key)
+              .agg(F.max_by(F.struct("photo_id", F.col("bytes").cast("bigint").alias("expected")),
+                            F.struct("started_at", "attempt_id")).alias("log")))
+    stored = stored_files.groupBy(*file_key).agg(
+        F.max_by("size", F.struct("modified_at", "size")).cast("bigint").alias("stored"))
+    status = (F.when(F.col("stored").isNull(), "missing").when(F.col("stored") == 0, "empty")
+              .when(F.col("log").isNull(), "unlogged").when(F.col("log.expected").isNull(), "unknown")
+              .when(F.col("stored") < F.col("log.expected"), "truncated")
+              .when(F.col("stored") > F.col("log.expected"), "oversized").otherwise("ok"))
+    return logged.join(stored, file_key, "full").select(*file_key, "log.photo_id", "log.expected", "stored",
+                                                        status.alias("status"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import job_dir
 from ..sources import friends as fsrc
 from ..sources import members as msrc
+from ..sources.json_body import is_object
 from ..tables import read_table, spread
 from .audience import MEMBER_ITEMS_SQL
 from .standing import StandingTable
@@ -112,6 +113,34 @@ def member_snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | N
     return merge_member_days(spark, spread(read_table(spark, tables_dir, "member_pages")), root)
 
 
+def departures(members: DataFrame, recrawls: DataFrame) -> DataFrame:
+    """Memberships missing from a fetch of their group although the fetch before it lists them.
+
+    ``members`` is the first fetch. A later fetch counts only if each of its
+    pages was read at least once, since a lost page is not a departure.
+    """
+    items = F.when(is_object(F.col("body")), F.from_json("body", "items array<bigint>")["items"])
+    pages = recrawls.select("group_id", "crawl_no", "page_offset", "fetched_at", items.alias("items"))
+    fetches = (pages.groupBy("group_id", "crawl_no", "page_offset").agg(F.max(F.col("items").isNotNull()).alias("read"))
+               .groupBy("group_id", "crawl_no").agg(F.min("read").alias("complete")).filter("complete")
+               .select("group_id", "crawl_no", F.row_number().over(
+                   Window.partitionBy("group_id").orderBy("crawl_no")).alias("fetch")))
+    later = (pages.join(fetches, ["group_id", "crawl_no"]).select("group_id", "fetch", "fetched_at", F.explode("items").alias("id"))
+             .groupBy("group_id", "id", "fetch").agg(F.max("fetched_at").alias("last_seen")))
+    seen = members.select("group_id", "id", F.lit(0).alias("fetch"), "last_seen").unionByName(later)
+    following = F.lead("fetch").over(Window.partitionBy("group_id", "id").orderBy("fetch"))
+    gone = (seen.withColumn("next", following).filter("next is null or next > fetch + 1")
+            .select("group_id", "id", (F.col("fetch") + 1).alias("fetch"), "last_seen", F.col("next").isNotNull().alias("returned")))
+    return gone.join(fetches, ["group_id", "fetch"]).select(
+        "group_id", "id", F.col("crawl_no").cast("int").alias("gone_in"), "last_seen", "returned")
+
+
+def member_churn(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Departures between successive fetches, starting from the standing members table."""
+    return departures(member_snapshot_merge(spark, tables_dir, out_dir), read_table(spark, tables_dir, "member_recrawls"))
+
+
+
 LIST_STATE = T.StructType([T.StructField("user_id", T.LongType()),
                            T.StructField("fetched_at", T.TimestampNTZType()),
                            T.StructField("request_id", T.LongType())])

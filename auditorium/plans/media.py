@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.links import photo_path as build_path
 from ..operators import media
 from ..session import job_dir
 from ..sources import photos as src
-from ..sources.fetch import fetch_photos
+from ..sources.fetch import FETCH_SCHEMA, fetch_photos
 from ..tables import read_table, spread
 
 
@@ -126,14 +128,23 @@ def photo_fetch(spark: SparkSession, tables_dir: str,
 def run_album_download(spark: SparkSession, manifest_rows: DataFrame, out_dir: str,
                        fetcher: Callable[[str], bytes] | None = None,
                        partitions: int | None = None) -> DataFrame:
-    """Fetch every manifest photo once and commit the bytes and the outcome in
-    one write, keyed by path and partitioned by owner. Counts are then taken
-    from what was written, never from a second fetch."""
-    fetched = fetch_photos(manifest_rows, fetcher, partitions)
-    (fetched.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("owner_id").parquet(f"{out_dir}/store"))
-    stored = spark.read.parquet(f"{out_dir}/store")
-    return stored.select(*media.PHOTO_KEY, "url", "path", "ok", "error", "bytes")
+    """Fetch every manifest photo that is not stored yet and append bytes and
+    outcome to ``out_dir/store`` in one write, keyed by path.
+
+    Returns one row per photo tried in any run: its success, else its latest failure.
+    """
+    path = f"{out_dir}/store"
+    schema = T.StructType.fromDDL(f"{FETCH_SCHEMA}, tried_at timestamp")
+    todo = manifest_rows
+    try:
+        stored = spark.read.schema(schema).parquet(path).filter("ok").select(*media.PHOTO_KEY)
+        todo = todo.join(stored, media.PHOTO_KEY, "left_anti")
+    except AnalysisException:  # the first run finds no store
+        pass
+    fetch_photos(todo, fetcher, partitions).withColumn("tried_at", F.current_timestamp()).write.mode("append").parquet(path)
+    outcome = F.max_by(F.struct("url", "path", "ok", "error", "bytes"), F.struct("ok", "tried_at"))
+    return (spark.read.schema(schema).parquet(path).groupBy(*media.PHOTO_KEY).agg(outcome.alias("o"))
+            .select(*media.PHOTO_KEY, "o.*"))
 
 
 def album_download_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -142,6 +153,11 @@ def album_download_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_album_download(spark, load_manifest(spark, tables_dir), out_dir, fetcher)
 
 
+def album_download_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every stored photo file against the download log."""
+    return media.verify_files(read_table(spark, tables_dir, "stored_files"),
+                              read_table(spark, tables_dir, "download_attempts"),
+                              photo_path(spark, tables_dir))
 
 _LATEST_ALBUMS_SQL = """
   SELECT owner_id, album_id, size FROM (

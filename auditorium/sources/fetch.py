@@ -20,6 +20,7 @@ from ..session import ship_package
 
 FETCH_SCHEMA = ("owner_id bigint, album_id bigint, photo_id bigint, url string, path string, "
                 "content binary, ok boolean, error string, bytes bigint")
+MAX_BATCH_ROWS = 10_000
 
 
 class UrlFetcher:
@@ -37,42 +38,43 @@ class UrlFetcher:
             return response.read()
 
 
-def _fetch_batches(fetcher: Callable[[str], bytes]):
+def _fetch_batches(fetcher: Callable[[str], bytes], batch_bytes: int):
+    keys = ["owner_id", "album_id", "photo_id", "url", "path"]
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=[*keys, "content", "ok", "error", "bytes"])
+        return out.astype({"bytes": "Int64"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, held = [], 0
         for pdf in batches:
-            contents, oks, errors, sizes = [], [], [], []
-            for url in pdf["url"]:
+            for key in pdf[keys].itertuples(index=False, name=None):
                 try:
-                    if url is None:
+                    if key[3] is None:
                         raise ValueError("no link")
-                    data = fetcher(url)
-                    contents.append(data)
-                    oks.append(True)
-                    errors.append(None)
-                    sizes.append(len(data))
+                    data = fetcher(key[3])
+                    rows.append((*key, data, True, None, len(data)))
+                    held += len(data)
                 except Exception as exc:  # any failure is recorded for this photo only
-                    contents.append(None)
-                    oks.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-                    sizes.append(None)
-            out = pdf[["owner_id", "album_id", "photo_id", "url", "path"]].copy()
-            out["content"] = contents
-            out["ok"] = oks
-            out["error"] = errors
-            out["bytes"] = pd.array(sizes, dtype="Int64")
-            yield out
+                    rows.append((*key, None, False, f"{type(exc).__name__}: {exc}", None))
+                if held >= batch_bytes or len(rows) >= MAX_BATCH_ROWS:
+                    yield frame(rows)
+                    rows, held = [], 0
+        if rows:
+            yield frame(rows)
     return run
 
 
 def fetch_photos(rows: DataFrame, fetcher: Callable[[str], bytes] | None = None,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, batch_bytes: int = 32 << 20) -> DataFrame:
     """Fetch ``url`` of each row; returns path, content, success flag and error.
 
-    ``rows`` needs owner_id, album_id, photo_id, url and path.
+    ``rows`` needs owner_id, album_id, photo_id, url and path. A task hands
+    its photos on once they reach ``batch_bytes``, so it holds that much plus one photo.
     """
     ship_package(rows.sparkSession)
     fetcher = fetcher or UrlFetcher()
     cols = rows.select("owner_id", "album_id", "photo_id", "url", "path")
     if partitions:
         cols = cols.repartition(partitions)
-    return cols.mapInPandas(_fetch_batches(fetcher), FETCH_SCHEMA)
+    return cols.mapInPandas(_fetch_batches(fetcher, batch_bytes), FETCH_SCHEMA)

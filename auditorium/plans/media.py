@@ -150,7 +150,8 @@ def run_album_download(spark: SparkSession, manifest_rows: DataFrame, out_dir: s
 def album_download_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        fetcher: Callable[[str], bytes] | None = None) -> DataFrame:
     out_dir = out_dir or job_dir(spark, "album_download", tables_dir)
-    return run_album_download(spark, load_manifest(spark, tables_dir), out_dir, fetcher)
+    return run_album_download(spark, load_manifest(spark, tables_dir), out_dir, fetcher,
+                              spark.sparkContext.defaultParallelism)
 
 
 def album_download_verify(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from auditorium.session import materialize, ship_package
 
 UNIT_LINES = 2_000  # lines with a common segment that are compared in one place
+VISIBLE = r"(?U)\S"  # found in every text that is not blank
 _BINS = 64
 
 
@@ -88,17 +89,19 @@ def drop_repeated_lines(docs: DataFrame, *, edits: int = 1, min_chars: int = 20)
 
     Lines are ordered by doc_id and their place in the text, and compared as
     the input has them, so a line also goes if the one it repeats goes too.
-    Lines under ``min_chars`` characters stay. All columns are kept, and
-    ``n_lines`` and ``n_removed`` are added.
+    Lines under ``min_chars`` characters go only if they repeat one exactly,
+    and blank lines stay. All columns are kept, and ``n_lines`` and
+    ``n_removed`` are added.
 
     Null texts stay null with 0 lines. Rows that share a doc_id are taken as
     one document, whose equal lines at one place don't repeat each other.
     """
     ship_package(docs.sparkSession)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).filter(
-        F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
+        F.col("line").rlike(VISIBLE)).withColumn("line_id", F.xxhash64("line"))
     firsts = materialize(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-lines")
-    keys = materialize(lines.select("line_id", segment_keys(F.col("line"), edits).alias("keys")).distinct(), "line-segments")
+    keys = materialize(lines.filter(F.length("line") >= min_chars).select(
+        "line_id", segment_keys(F.col("line"), edits).alias("keys")).distinct(), "line-segments")
     keys = keys.select("line_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select(
         "key", F.ceil(F.col("n") / UNIT_LINES).cast("int").alias("sides"))

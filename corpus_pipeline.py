@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditorium.llm.contamination import benchmark_overlap
 from auditorium.llm.jaccard import similar_documents
-from auditorium.llm.lines import drop_repeated_lines
+from auditorium.llm.lines import VISIBLE, drop_repeated_lines
 from auditorium.llm.mixing import mix_sources
 from auditorium.llm.quality import quality_rules
 from auditorium.llm.queries import MIX_LEVELS, MIX_WEIGHTS, with_mix_levels
@@ -30,8 +30,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without lines that repeat earlier ones; documents of which nothing is left go."""
-    left = drop_repeated_lines(docs).filter("n_removed = 0 or trim(text) != ''")
+    """Texts without lines that repeat earlier ones; documents of which only white space is left go."""
+    left = drop_repeated_lines(docs).filter(F.col("text").rlike(VISIBLE))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -44,9 +44,9 @@ def test_matches_all_pairs(spark, monkeypatch, edits, unit):
     for i, text in docs:
         kept = []
         for x in text.split("\n"):
-            if len(x) < 8 or not any(_distance(x, y) <= edits for y in seen):
+            if not x or not any(_distance(x, y) <= edits * (min(len(x), len(y)) >= 8) for y in seen):
                 kept.append(x)
-            seen += [x] * (len(x) >= 8)
+            seen.append(x)
         expected[i] = "\n".join(kept)
     rows = spark.createDataFrame([(*d, "x") for d in docs], SCHEMA)
     got = lines.drop_repeated_lines(rows, edits=edits, min_chars=8).collect()
@@ -59,4 +59,18 @@ def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", None), (3, long, None), (3, long, None), (4, long + "\nshort", None), (None, "short", None)]
     got = lines.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(((r.doc_id or 0, r.text, r.n_removed) for r in got), key=str) == sorted(
-        [(1, None, 0), (2, "", 0), (3, long, 0), (3, long, 0), (4, "short", 1), (0, "short", 0)], key=str)
+        [(1, None, 0), (2, "", 0), (3, long, 0), (3, long, 0), (4, "", 2), (0, "short", 0)], key=str)
+
+
+def test_copies_leave_no_short_lines(spark):
+    text = "Short.\n\n \t\nA line that is longer than the others.\nEnd."
+    docs = spark.createDataFrame([(1, text, "x"), (2, text, "x"), (3, "End.\nNew.", "x")], SCHEMA)
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {1: text, 2: "\n \t", 3: "New."}
+
+
+def test_pipeline_stage_drops_documents_left_blank(spark):
+    import corpus_pipeline
+    text = "Short.\n\n\u00a0\t\nA line that is longer than the others."
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i in (1, 2)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.drop_lines(spark, docs, "").collect()] == [1]

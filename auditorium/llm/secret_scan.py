@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditorium.llm.columns import let
+from auditorium.llm.key_samples import labelled_sample
 
 # kind: pattern, group whose length is judged, least length
 PATTERNS = {
@@ -62,9 +64,9 @@ def base_spans(text: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Samples for the two models from every text: value, is_random.
+    """Samples for models of one's own from every text: value, is_random.
 
-    What the fixed patterns find is taken as random; other long strings are
+    They suit texts whose keys mostly follow the fixed patterns. What the fixed patterns find is taken as random; other long strings are
     ordinary identifiers.
     """
     found = docs.select(F.coalesce("text", F.lit("")).alias("text")).select(
@@ -90,6 +92,20 @@ def train_ratios(samples: DataFrame) -> list[float]:
     counts = {True: Counter(), False: Counter()}
     for row in pairs.groupBy("is_random", "pair").count().filter("is_random is not null").collect():
         counts[row["is_random"]][tuple(ord(c) - _LOW for c in row["pair"])] = row["count"]
+    return _ratios(counts)
+
+
+@cache
+def default_ratios() -> list[float]:
+    """Ratios as from ``train_ratios``, for keys in all usual alphabets against ordinary identifiers."""
+    counts = {True: Counter(), False: Counter()}
+    for value, is_random in labelled_sample():
+        codes = [ord(c) - _LOW for c in value]
+        counts[is_random].update(zip(codes, codes[1:], strict=False))
+    return _ratios(counts)
+
+
+def _ratios(counts: dict[bool, Counter]) -> list[float]:
     firsts, seconds = ({label: Counter() for label in counts} for _ in range(2))
     for label, found in counts.items():
         for (first, second), n in found.items():
@@ -118,13 +134,13 @@ def find_secrets(docs: DataFrame, *, min_log_ratio: float = 8.0, ratios: list[fl
     Returns doc_id and ``spans``, an array of (start, rank, kind, end, value)
     in order of start. Kinds ``assign``, ``access`` and ``hex`` come from fixed
     patterns; ``random`` marks other strings of 16 or more characters whose
-    log-likelihood ratio reaches ``min_log_ratio``. Without ``ratios`` the
-    models are trained on the texts themselves.
+    log-likelihood ratio reaches ``min_log_ratio``. Without ``ratios`` those
+    of ``default_ratios`` hold, so findings don't depend on the other texts.
 
     A null text counts as empty and has no spans. Repeated rows are scanned
     one by one, other columns are left out, and an empty table gives no rows.
     """
-    ratios = ratios or train_ratios(labelled_strings(docs))
+    ratios = ratios or default_ratios()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def add(base: Column) -> Column:

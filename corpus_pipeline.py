@@ -1,7 +1,8 @@
 """From collected documents to a training mix, one written table per stage.
 
 Each stage reads all that the one before it kept, as a table with the columns
-of ``documents``.
+of ``documents``. Documents without a doc_id are dropped by the first stage:
+later ones could not tell them apart.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents with a doc_id that the quality rules accept."""
+    docs = docs.filter("doc_id is not null")
     good = quality_rules(docs).filter("kept").select("doc_id").distinct()
     return docs.join(good, "doc_id", "left_semi").select(*COLUMNS)
 

@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditorium.llm.alignment import align_tokenizers
 from auditorium.llm.contamination import benchmark_overlap, covered_words
+from auditorium.llm.importance import resample
 from auditorium.llm.jaccard import similar_documents
 from auditorium.llm.licenses import license_notices
 from auditorium.llm.lines import drop_repeated_lines
@@ -16,6 +18,7 @@ from auditorium.llm.quality import quality_rules
 from auditorium.llm.repeats import drop_repeated_passages
 from auditorium.llm.secret_scan import PATTERNS, find_secrets, span_list
 from auditorium.llm.tokens import section_token_counts
+from auditorium.llm.url_filter import filter_urls
 from auditorium.llm.warc import read_archives, sha1_base32, write_archives
 from auditorium.session import shared_dir
 from auditorium.tables import read_table
@@ -25,6 +28,9 @@ CRAWL = "src0"
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {"crawl": 1.0, "curated": 3.0, "crawl/en": 3.0, "curated/en": 3.0}
 
+# Sites whose pages are taken or left whatever their address looks like; the longest fitting rule holds.
+SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length, symbol and repetition measures of every document, and whether it reads like its language."""
@@ -107,3 +113,18 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     found = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to take by their address: site rules first, then likeness to unwanted addresses."""
+    return filter_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents whose words best resemble the benchmark's, in order of their scores."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import audience as aud
-from ..operators import graph
+from ..operators import graph, neighbours
 from ..session import job_dir
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
 from ..tables import read_table, spread
-from .audience import GROUP_A, GROUP_B, MEMBERS_SQL, load_members
+from .audience import GROUP_A, GROUP_B, MEMBER_ATTRIBUTES_SQL, MEMBERS_SQL, load_members, member_attributes
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,6 +153,30 @@ def friend_graph_components(spark: SparkSession, tables_dir: str, work_dir: str
                                       work_dir or job_dir(spark, "friend_graph_components", tables_dir))
 
 
+def all_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links from every item of each user's latest readable list, however long."""
+    return src.friend_links(src.latest_lists(responses(spark, tables_dir)), src.WHOLE_LIST).select("user_id", "friend_id")
+
+
+def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten people for each member of the cohort's graph to get to know, by friends in common."""
+    return neighbours.friend_suggestions(undirected_edges(spark, tables_dir).select("src", "dst"))
+
+
+def member_city_guess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likely city of every member who gives none, from the cities of their friends."""
+    members = member_attributes(spark, tables_dir).select("id", "city")
+    return neighbours.city_guesses(members, all_links(spark, tables_dir))
+
+
+def group_invite_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred outsiders of each group with the most friends in it, without deleted accounts."""
+    members = load_members(spark, tables_dir)
+    deleted = src.lookup_status(responses(spark, tables_dir)).filter("status = 'deleted'").select(F.col("user_id").alias("id"))
+    gone = members.filter("deactivated").select("id").union(deleted)
+    return neighbours.invite_candidates(members.select("group_id", "id"), all_links(spark, tables_dir), gone)
+
+
 def private_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group, members by friend-lookup status ('not_looked_up' without any response)."""
     members = load_members(spark, tables_dir).select("group_id", "id")
@@ -298,3 +322,45 @@ SELECT DISTINCT user_id, friend_id, fetched_at AS list_fetched_at
 FROM (SELECT user_id, fetched_at, unnest(items[1:10000]) AS friend_id FROM ({FRIEND_LISTS_SQL}))
 WHERE friend_id IS NOT NULL
 """
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH edges AS (SELECT src, dst FROM ({UNDIRECTED_EDGES_SQL}) WHERE src <> dst),
+ends AS (SELECT src AS id, dst AS other FROM edges UNION ALL SELECT dst, src FROM edges),
+shared AS (SELECT x.id, y.id AS suggested_id, count(*) AS common
+           FROM ends x JOIN ends y ON x.other = y.other AND x.id <> y.id
+           WHERE (x.id, y.id) NOT IN (SELECT (id, other) FROM ends) GROUP BY ALL)
+SELECT id, CAST(rank AS INTEGER) AS rank, suggested_id, common
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY common DESC, suggested_id) AS rank FROM shared)
+WHERE rank <= 10
+"""
+
+# Every two people of whom one lists the other, from both ends.
+_FRIENDS_SQL = f"""
+WITH listed AS (SELECT user_id AS id, unnest(items) AS friend_id FROM ({FRIEND_LISTS_SQL}))
+SELECT id, friend_id FROM listed WHERE id <> friend_id UNION SELECT friend_id, id FROM listed WHERE id <> friend_id
+"""
+
+MEMBER_CITY_GUESS_SQL = f"""
+WITH members AS ({MEMBER_ATTRIBUTES_SQL}),
+votes AS (SELECT f.id, m.city, count(*) AS votes FROM ({_FRIENDS_SQL}) f JOIN members m ON m.id = f.friend_id
+          WHERE m.city IS NOT NULL GROUP BY ALL),
+best AS (SELECT *, sum(votes) OVER (PARTITION BY id) AS known,
+                row_number() OVER (PARTITION BY id ORDER BY votes DESC, city) AS place FROM votes)
+SELECT m.id, b.city AS city_guess, coalesce(b.votes, 0) AS votes, CAST(coalesce(b.known, 0) AS BIGINT) AS friends_with_city,
+       b.votes / b.known AS share
+FROM members m LEFT JOIN best b ON b.id = m.id AND b.place = 1 WHERE m.city IS NULL
+"""
+
+GROUP_INVITE_CANDIDATES_SQL = f"""
+WITH members AS ({MEMBERS_SQL}),
+gone AS (SELECT id FROM members WHERE deactivated
+         UNION SELECT user_id FROM ({FRIEND_RESPONSES_INGEST_SQL}) WHERE status = 'deleted'),
+counted AS (SELECT m.group_id, f.friend_id AS id, count(*) AS friends
+            FROM members m JOIN ({_FRIENDS_SQL}) f ON f.id = m.id GROUP BY ALL),
+outsiders AS (SELECT c.*, row_number() OVER (PARTITION BY c.group_id ORDER BY c.friends DESC, c.id) AS rank
+              FROM counted c ANTI JOIN members m ON m.group_id = c.group_id AND m.id = c.id
+              WHERE c.id NOT IN (SELECT id FROM gone))
+SELECT o.group_id, CAST(o.rank AS INTEGER) AS rank, o.id, o.friends,
+       (SELECT count(*) FROM members m WHERE m.id = o.id) AS other_groups
+FROM outsiders o WHERE o.rank <= 100
+"""

@@ -9,6 +9,7 @@ from .json_body import is_object
 from .schemas import FRIEND_LIST, SERVICE_ERROR
 
 FRIEND_LIMIT = 10000
+WHOLE_LIST = 2**31 - 1
 PRIVATE_CODE = 30
 DELETED_CODE = 18
 

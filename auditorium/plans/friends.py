@@ -194,7 +194,7 @@ def private_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements over the stored tables that state what the friend-list
 # and cohort-graph queries return.
 
-_RESPONSES_SQL = r"""
+RESPONSES_SQL = r"""
 SELECT *, error IS NULL AND coalesce(json_type(vbody) = 'OBJECT' AND json_type(vbody, '$.items') = 'ARRAY', false)
           AS readable
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vbody FROM friend_responses)
@@ -205,7 +205,7 @@ FRIEND_LISTS_SQL = f"""
 SELECT user_id, fetched_at, request_id, CAST(json_extract(vbody, '$.items') AS BIGINT[]) AS items,
        CAST(json_extract(vbody, '$.count') AS BIGINT) AS declared
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC, request_id DESC) AS rn
-      FROM ({_RESPONSES_SQL}) WHERE readable)
+      FROM ({RESPONSES_SQL}) WHERE readable)
 WHERE rn = 1
 """
 
@@ -216,7 +216,7 @@ WHERE friend_id IS NOT NULL
 """
 
 FRIEND_RESPONSES_INGEST_SQL = f"""
-WITH r AS ({_RESPONSES_SQL}),
+WITH r AS ({RESPONSES_SQL}),
 per_user AS (SELECT user_id, count(*) AS responses, bool_or(readable) AS any_readable,
                     bool_or(TRY_CAST(json_extract(CASE WHEN json_valid(error) THEN error END, '$.error_code')
                                      AS INTEGER) = 30) AS any_private,
@@ -235,14 +235,14 @@ SELECT p.user_id,
 FROM per_user p LEFT JOIN lists l USING (user_id)
 """
 
-_COHORT_IDS_SQL = f"""
+COHORT_IDS_SQL = f"""
 SELECT id FROM ({MEMBERS_SQL}) m
 WHERE group_id = 'kinoman_daily'
   AND id IN (SELECT id FROM ({MEMBERS_SQL}) WHERE group_id = 'severny_kinoklub')
 """
 
 COHORT_LINKS_SQL = f"""
-WITH cohort AS ({_COHORT_IDS_SQL})
+WITH cohort AS ({COHORT_IDS_SQL})
 SELECT user_id, friend_id FROM ({FRIEND_SCAN_SQL})
 WHERE user_id IN (SELECT id FROM cohort) AND friend_id IN (SELECT id FROM cohort)
 """
@@ -254,14 +254,14 @@ FROM (SELECT least(user_id, friend_id) AS src, greatest(user_id, friend_id) AS d
 """
 
 ISOLATED_MEMBERS_SQL = f"""
-WITH cohort AS ({_COHORT_IDS_SQL}), edges AS ({UNDIRECTED_EDGES_SQL})
+WITH cohort AS ({COHORT_IDS_SQL}), edges AS ({UNDIRECTED_EDGES_SQL})
 SELECT id, id IN (SELECT user_id FROM ({FRIEND_LISTS_SQL})) AS readable
 FROM cohort
 WHERE id NOT IN (SELECT src FROM edges WHERE src <> dst) AND id NOT IN (SELECT dst FROM edges WHERE src <> dst)
 """
 
 GRAPH_NODES_SQL = f"""
-WITH cohort AS ({_COHORT_IDS_SQL}), links AS ({COHORT_LINKS_SQL}),
+WITH cohort AS ({COHORT_IDS_SQL}), links AS ({COHORT_LINKS_SQL}),
 readable AS (SELECT user_id AS id FROM ({FRIEND_LISTS_SQL}) WHERE user_id IN (SELECT id FROM cohort)),
 named AS (SELECT user_id AS id FROM links UNION SELECT friend_id FROM links)
 SELECT id, id IN (SELECT id FROM readable) AS readable, id IN (SELECT id FROM named) AS named

@@ -18,6 +18,12 @@ def latest_albums(albums: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
+def parse_photo_pages(pages: DataFrame) -> DataFrame:
+    """Attach the parsed body as ``page`` and whether it is one complete JSON object with items as ``valid``."""
+    return pages.withColumn("page", F.from_json("body", PHOTO_PAGE)).withColumn(
+        "valid", is_object(F.col("body")) & F.col("page.items").isNotNull())
+
+
 def photo_scan(pages: DataFrame) -> DataFrame:
     """Every photo of every stored listing once.
 
@@ -25,9 +31,7 @@ def photo_scan(pages: DataFrame) -> DataFrame:
     (ties: the greater body). A photo's position is the page offset plus its
     1-based index; a photo seen at several positions keeps the smallest.
     """
-    page = F.from_json("body", PHOTO_PAGE)
-    valid = (pages.withColumn("page", page)
-             .filter(is_object(F.col("body")) & F.col("page.items").isNotNull()))
+    valid = parse_photo_pages(pages).filter("valid")
     w = Window.partitionBy("owner_id", "album_id", "page_offset").orderBy(
         F.desc("fetched_at"), F.desc("body"))
     chosen = valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)

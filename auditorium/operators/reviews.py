@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.paging import page_count
 from ..functions.sentiment import CLASSES, class_columns, sentiment_label, softmax
 from ..functions.text import after_first_colon, clean_text, sentences, strip_space
+from .quantiles import quantiles
 
 PAGE_KEY = ["film_id", "page_no", "fetched_at"]
 
@@ -111,20 +112,22 @@ def count_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
-def describe(df: DataFrame, col: str) -> DataFrame:
+def describe(df: DataFrame, col: str, few_values: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of one column.
 
-    ``percentile`` interpolates linearly at (count - 1) * q and keeps one
-    counter per distinct value, so its memory grows with distinct values,
-    not rows.
+    ``percentile`` reads ``df`` once but keeps a counter for each distinct
+    value. Without ``few_values`` the quartiles are found in two more passes
+    that hold no table of all values.
     """
     x = F.col(col).cast("double")
     n = F.count(x)
-    return df.agg(
-        n.cast("bigint").alias("count"), F.avg(x).alias("mean"),
-        F.when(n >= 2, F.stddev_samp(x)).alias("std"), F.min(x).alias("min"),
-        F.percentile(x, F.lit(0.25)).alias("q25"), F.percentile(x, F.lit(0.5)).alias("q50"),
-        F.percentile(x, F.lit(0.75)).alias("q75"), F.max(x).alias("max"))
+    quartiles = [F.percentile(x, F.lit(q)).alias(f"q{i}") for i, q in enumerate((0.25, 0.5, 0.75))] if few_values else []
+    summary = df.agg(n.cast("bigint").alias("count"), F.avg(x).alias("mean"), F.when(n >= 2, F.stddev_samp(x)).alias("std"),
+                     F.min(x).alias("min"), F.max(x).alias("max"), *quartiles)
+    if not few_values:
+        summary = summary.crossJoin(F.broadcast(quantiles(df, col)))  # one row each
+    return summary.select("count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("q50"),
+                          F.col("q2").alias("q75"), "max")
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:

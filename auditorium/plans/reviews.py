@@ -226,7 +226,7 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
     rv.mark_result_confusion(scored).write.mode("overwrite").parquet(f"{out_dir}/confusion")
     summary = None
     for col in REPORT_COLUMNS:
-        one = rv.describe(scored, col).select(F.lit(col).alias("column"), "*")
+        one = rv.describe(scored, col, few_values=col not in CLASSES).select(F.lit(col).alias("column"), "*")
         summary = one if summary is None else summary.unionByName(one)
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/summary")

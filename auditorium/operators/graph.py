@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def cohort_links(links: DataFrame, cohort_ids: DataFrame) -> DataFrame:
     """Links with both ends in the cohort (an induced subgraph), direction kept.
@@ -105,55 +107,42 @@ def listed_by_top(links: DataFrame, k: int = 20) -> DataFrame:
                       F.col("listed_by").cast("bigint"))
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         work_dir: str, max_rounds: int | None = None) -> DataFrame:
-    """Label every node with the smallest id of its connected component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest id and size of the connected component of every node: id, component_id, size.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of
-    that label. Each round's labels are written to
-    ``work_dir`` so lineage stays one round deep and a lost executor
-    recomputes only the current round. Rounds stop when no label changes;
-    their number grows with the graph's diameter, not its size. A
-    ``max_rounds`` limit, when given, raises instead of returning labels that
-    have not settled.
+    Each round points every node to the neighbour that comes first in a new
+    random order, and on to where that one points. It goes on with the nodes
+    pointed to, at most half of those before, whatever the shape of the graph.
+    Smallest ids and sizes are added up on the way, and at the end
+    each node takes them from the one it pointed to. Components are thus put
+    together from many small groups, and no step joins a whole one by its id.
+    Each round is written once, so a lost executor repeats no earlier one.
     """
-    sym = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .filter(F.col("a") != F.col("b")).distinct())
-    sym_path = f"{work_dir}/edges"
-    sym.write.mode("overwrite").parquet(sym_path)
-    sym = spark.read.parquet(sym_path)
-    labels = nodes.select("id", F.col("id").alias("label"))
-    path = f"{work_dir}/labels_0"
-    labels.write.mode("overwrite").parquet(path)
-    labels = spark.read.parquet(path)
-    round_no = 0
-    while True:
-        round_no += 1
-        if max_rounds is not None and round_no > max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-        offers = (sym.join(labels.withColumnRenamed("id", "a"), "a")
-                  .select(F.col("b").alias("id"), F.col("label").alias("offer"))
-                  .groupBy("id").agg(F.min("offer").alias("offer")))
-        stepped = (labels.join(offers, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed")))
-        # pointer jumping: a node also takes the label of its label, which
-        # halves label chains each round; the hot key (a large component's
-        # smallest id) is split by adaptive skew handling
-        parents = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        new = (stepped.join(parents, "label", "left")
-               .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"),
-                       (F.col("changed") | F.coalesce(F.col("grand") < F.col("label"), F.lit(False)))
-                       .alias("changed")))
-        path = f"{work_dir}/labels_{round_no}"
-        new.write.mode("overwrite").parquet(path)
-        labels = spark.read.parquet(path)
-        if not labels.filter("changed").limit(1).count():
-            break
-        labels = labels.select("id", "label")
-    labels = labels.select("id", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("id", F.col("label").alias("component_id"), F.col("size").cast("bigint")))
+    links = materialize(edges.filter("src != dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), "links")
+    groups = nodes.select("id", F.col("id").alias("least"), F.lit(1).cast("bigint").alias("size"))
+    rounds = []
+    while not links.isEmpty():
+        def order(node: str, number: int = len(rounds)) -> Column:
+            return F.struct(F.xxhash64(F.lit(number), node), node)
+
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min_by("b", order("b")).alias("b"))
+        back = first.join(first.toDF("b", "c"), "b")
+        # Two nodes that point to each other are where pointers end; the earlier one stays.
+        stays = (F.col("a") == F.col("c")) & (order("a") < order("b"))
+        to = back.select("a", F.when(stays, F.col("a")).otherwise(F.col("b")).alias("b"))
+        further = to.toDF("id", "via").join(to.toDF("via", "to"), "via").select("id", "to")
+        pointed = materialize(groups.join(further, "id", "left"), "pointed-groups")
+        rounds.append(pointed)
+        groups = pointed.filter("to is not null").groupBy(F.col("to").alias("id")).agg(
+            F.min("least").alias("least"), F.sum("size").alias("size"))
+        ends = pointed.filter("to is not null").select("id", "to")
+        moved = links.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b")
+        links = materialize(moved.filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
+                            "links")
+    while rounds:
+        pointed = rounds.pop()
+        groups = pointed.filter("to is null").drop("to").unionByName(
+            pointed.filter("to is not null").select("id", "to").join(groups.withColumnRenamed("id", "to"), "to").drop("to"))
+    return groups.select("id", F.col("least").alias("component_id"), "size")

@@ -143,14 +143,11 @@ def top_degree_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.listed_by_top(friend_scan(spark, tables_dir), 20)
 
 
-def friend_graph_components(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def friend_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which people are connected over any number of friends, with the size of each such group."""
     links = friend_scan(spark, tables_dir)
-    nodes = (links.select(F.col("user_id").alias("id"))
-             .unionByName(links.select(F.col("friend_id").alias("id"))).distinct())
-    edges = links.filter(F.col("user_id") != F.col("friend_id")).select(
-        F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
-    return graph.connected_components(spark, nodes, edges,
-                                      work_dir or job_dir(spark, "friend_graph_components", tables_dir))
+    nodes = links.select(F.explode(F.array("user_id", "friend_id")).alias("id")).distinct()
+    return graph.connected_components(nodes, links.toDF("src", "dst"))
 
 
 def all_links(spark: SparkSession, tables_dir: str) -> DataFrame:

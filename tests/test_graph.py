@@ -73,9 +73,9 @@ def test_reciprocity(spark):
     assert kinds == {"mutual": 1, "one_way_readable": 1, "one_way_unreadable": 2}
 
 
-def test_components_match_union_find(spark, tables_dir, scratch_dir):
+def test_components_match_union_find(spark, tables_dir):
     got = {r["id"]: (r["component_id"], r["size"]) for r in
-           friends.friend_graph_components(spark, tables_dir, scratch_dir).collect()}
+           friends.friend_graph_components(spark, tables_dir).collect()}
     links = [(r["user_id"], r["friend_id"]) for r in friends.friend_scan(spark, tables_dir).collect()]
     parent = {}
 
@@ -141,7 +141,19 @@ def test_components_on_a_long_path_and_separate_pieces(spark, scratch_dir):
     edges = spark.createDataFrame(chain + [(1, 2), (2, 3), (3, 1)], "src long, dst long")
     nodes = spark.createDataFrame([(n,) for n in range(41, 101)] + [(1,), (2,), (3,), (7,)], "id long")
     got = {r["id"]: (r["component_id"], r["size"]) for r in
-           graph.connected_components(spark, nodes, edges, scratch_dir).collect()}
+           graph.connected_components(nodes, edges).collect()}
     assert {got[n] for n in range(41, 101)} == {(41, 60)}
     assert got[1] == got[2] == got[3] == (1, 3)
     assert got[7] == (7, 1)
+
+
+def test_components_of_chains_stars_and_lone_nodes(spark):
+    n = 3000
+    chain = [(i, i + 1) for i in range(0, n, 1)]
+    star = [(10_000 + i, 10_000) for i in range(1, n)]
+    edges = spark.createDataFrame(chain + star + [(7, 7), (20_000, 20_000), (30_001, 30_000), (30_000, 30_001)], "src long, dst long")
+    nodes = edges.selectExpr("explode(array(src, dst)) as id").distinct()
+    found = {r.id: (r.component_id, r.size) for r in graph.connected_components(nodes, edges).collect()}
+    want = {i: (0, n + 1) for i in range(n + 1)} | {10_000 + i: (10_000, n) for i in range(n)}
+    assert found == want | {20_000: (20_000, 1), 30_000: (30_000, 2), 30_001: (30_000, 2)}
+    assert graph.connected_components(nodes.limit(0), edges.limit(0)).collect() == []

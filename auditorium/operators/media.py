@@ -25,12 +25,27 @@ def photo_paths(photos: DataFrame) -> DataFrame:
                                            F.col("last_url")).alias("path")))
 
 
+def numbered_photos(photos: DataFrame, page_size: int = 1000) -> DataFrame:
+    """Add ``n``, the number of each photo by position within its album.
+
+    Photos are numbered within stretches of ``page_size`` positions and moved
+    on by the counts of the stretches before, so a huge album keeps many tasks
+    busy; only one row a stretch is put in order over the album.
+    """
+    stretch = [*ALBUM_KEY, "stretch"]
+    photos = photos.withColumn("stretch", F.floor((F.col("pos") - 1) / page_size))
+    counts = photos.groupBy(*stretch).agg(F.count("*").alias("photos"))
+    before = F.sum("photos").over(Window.partitionBy(*ALBUM_KEY).orderBy("stretch")) - F.col("photos")
+    within = F.row_number().over(Window.partitionBy(*stretch).orderBy("pos", "photo_id"))
+    return (photos.withColumn("n", within).join(counts.select(*stretch, before.alias("before")), stretch)
+            .withColumn("n", F.col("n") + F.col("before")).drop("stretch", "before"))
+
+
 def album_progress(photos: DataFrame, albums_latest: DataFrame) -> DataFrame:
     """Number photos by position within their album and give the progress
     percentage each reaches, including itself: 100 / declared size * n."""
-    w = Window.partitionBy(*ALBUM_KEY).orderBy("pos", "photo_id")
     sizes = albums_latest.select(*ALBUM_KEY, F.col("size").alias("declared_size"))
-    numbered = photos.withColumn("n", F.row_number().over(w).cast("bigint"))
+    numbered = numbered_photos(photos)
     progress = F.when(F.col("declared_size") != 0,
                       F.bround(F.lit(100.0) / F.col("declared_size") * F.col("n"), 2))
     return (numbered.join(sizes, ALBUM_KEY, "left")

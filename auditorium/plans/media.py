@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..functions.links import photo_path as build_path
 from ..operators import media
-from ..session import job_dir
+from ..session import job_dir, materialize
 from ..sources import photos as src
 from ..sources.fetch import FETCH_SCHEMA, fetch_photos
 from ..tables import read_table, spread
@@ -21,12 +21,17 @@ def load_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.photo_scan(spread(read_table(spark, tables_dir, "photo_pages")))
 
 
+def written_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed photos, written once for reports that read them several times."""
+    return materialize(load_photos(spark, tables_dir), "photos")
+
+
 def load_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.latest_albums(read_table(spark, tables_dir, "albums"))
 
 
 def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return media.manifest(load_photos(spark, tables_dir), load_albums(spark, tables_dir))
+    return media.manifest(written_photos(spark, tables_dir), load_albums(spark, tables_dir))
 
 
 def photo_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def photo_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def album_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prog = media.album_progress(load_photos(spark, tables_dir), load_albums(spark, tables_dir))
+    prog = media.album_progress(written_photos(spark, tables_dir), load_albums(spark, tables_dir))
     return prog.select(*media.PHOTO_KEY, "n", F.col("declared_size").cast("int"), "progress")
 
 

@@ -1,5 +1,6 @@
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,13 @@ def test_download_run_commits_bytes_once(spark, scratch_dir):
     assert got == {10: (True, 1), 11: (True, 2), 12: (True, 3), 99: (False, None)}
     store = spark.read.parquet(f"{scratch_dir}/run/store").filter("ok")
     assert sorted(bytes(r["content"]) for r in store.collect()) == [b"\x00", b"\x01\x01", b"\x02\x02\x02"]
+
+
+def test_numbers_run_on_over_stretches_of_positions(spark):
+    rng = random.Random(9)
+    photos = [(owner, 1, i, rng.randrange(1, 60)) for owner in (1, 2) for i in range(100)]
+    want = {(owner, i): n for owner in (1, 2) for n, (_, i) in enumerate(
+        sorted((pos, i) for o, _, i, pos in photos if o == owner), 1)}
+    rows = spark.createDataFrame(photos, "owner_id long, album_id long, photo_id long, pos long")
+    found = media.numbered_photos(rows, page_size=10)
+    assert {(r.owner_id, r.photo_id): r.n for r in found.collect()} == want

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import job_dir
+from ..session import job_dir, materialize
 from ..sources import friends as fsrc
 from ..sources import members as msrc
 from ..sources.json_body import is_object
@@ -37,15 +37,17 @@ def _batches(rows: DataFrame, period) -> dict[str, object]:
     return {f"{r['p']}_{r['count']}": r["p"] for r in counts}
 
 
-def _days_filter(days: list[dt.date]):
-    """Rows fetched on one of ``days``; the range part reaches the Parquet scan."""
-    start = dt.datetime.combine(min(days), dt.time())
-    end = dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1)
-    def ntz(moment: dt.datetime):
+def _fetched_between(first: dt.date, end: dt.date) -> Column:
+    """Rows fetched from the first day until before the last one; the Parquet scan skips others."""
+    def midnight(day: dt.date) -> Column:
         # from text, so the bound does not depend on any time zone setting
-        return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
-    return ((F.col("fetched_at") >= ntz(start)) & (F.col("fetched_at") < ntz(end))
-            & F.to_date("fetched_at").isin(*days))
+        return F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    return (F.col("fetched_at") >= midnight(first)) & (F.col("fetched_at") < midnight(end))
+
+
+def _days_filter(days: list[dt.date]) -> Column:
+    """Rows fetched on one of ``days``."""
+    return _fetched_between(min(days), max(days) + dt.timedelta(days=1)) & F.to_date("fetched_at").isin(*days)
 
 
 def member_batch(pages: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -61,14 +63,12 @@ def member_batch(pages: DataFrame, days: list[dt.date]) -> DataFrame:
         "group_id", "id", "day", "first_seen", "last_seen", "attrs.sex", "attrs.bdate", "attrs.city_title", "best")
 
 
-def merge_members(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_members(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch into the sightings on (group_id, id, day).
 
     Times combine by min and max and attributes follow the latest sighting,
     so a day can be merged again; no membership is ever deleted.
     """
-    if state is None:
-        return batch
     both = state.select(*MEMBER_STATE.fieldNames()).unionByName(batch)
     return both.groupBy("group_id", "id", "day").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
@@ -87,25 +87,23 @@ def memberships(state: DataFrame) -> DataFrame:
 
 
 def merge_member_days(spark: SparkSession, pages: DataFrame, root: str,
-                      days_per_commit: int = 7) -> DataFrame:
+                      days_per_commit: int = 31) -> DataFrame:
     """Merge every day that is new or got more pages, in date order, and return the table.
 
     Days are upserted in date order, up to ``days_per_commit`` of them per
-    written version; every day is logged on its own, so a
-    stopped run resumes at the first day not logged.
+    written version; every day is logged on its own, so a stopped run resumes
+    at the first day not logged. Only buckets with members of these days are
+    read and written.
     ``days_per_commit=1`` writes one version per day.
     """
-    table = StandingTable(spark, root)
-    keys = table.committed()
-    done = set(keys)
-    current = table.current("members", MEMBER_STATE, keys)
-    pending = [(key, day) for key, day in _batches(pages, F.to_date("fetched_at")).items() if key not in done]
+    table = StandingTable(spark, root, "id")
+    pending = [(key, day) for key, day in _batches(pages, F.to_date("fetched_at")).items() if key not in table.merged]
     for i in range(0, len(pending), days_per_commit):
-        chunk = pending[i:i + days_per_commit]
-        key = table.commit([key for key, _ in chunk],
-                           {"members": merge_members(current, member_batch(pages, [day for _, day in chunk]))})
-        current = table.version("members", MEMBER_STATE, key)
-    return memberships(current).select(*MEMBER_COLUMNS)
+        keys, days = zip(*pending[i:i + days_per_commit], strict=True)
+        batch = materialize(member_batch(pages, list(days)), "member-batch")
+        touched = table.touched(batch)
+        table.commit(list(keys), touched, {"members": merge_members(table.read("members", MEMBER_STATE, touched), batch)})
+    return memberships(table.read("members", MEMBER_STATE)).select(*MEMBER_COLUMNS)
 
 
 def member_snapshot_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,7 +138,6 @@ def member_churn(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return departures(member_snapshot_merge(spark, tables_dir, out_dir), read_table(spark, tables_dir, "member_recrawls"))
 
 
-
 LIST_STATE = T.StructType([T.StructField("user_id", T.LongType()),
                            T.StructField("fetched_at", T.TimestampNTZType()),
                            T.StructField("request_id", T.LongType())])
@@ -170,24 +167,25 @@ def merge_friend_lists(lists: DataFrame | None, links: DataFrame | None,
     return chosen.select("user_id", "fetched_at", "request_id"), new_links
 
 
-def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Apply responses month by month in fetched_at order; errors never delete links.
+def merge_friend_months(spark: SparkSession, responses: DataFrame, root: str, months_per_commit: int = 12) -> DataFrame:
+    """Apply the responses of every month that is new or got more of them; errors never delete links.
 
-    A month that got more responses since is applied again, which leaves the
-    lists that it gave before as they are.
+    A user's newest list counts in whatever order lists are applied. So late
+    months leave newer lists as they are, and a backlog takes up to
+    ``months_per_commit`` months at once.
     """
-    table = StandingTable(spark, root)
-    keys = table.committed()
-    done = set(keys)
-    lists, links = table.current("lists", LIST_STATE, keys), table.current("links", LINK_STATE, keys)
-    for key, month in _batches(responses, F.date_format("fetched_at", "yyyy-MM")).items():
-        if key in done:
-            continue
-        batch = responses.filter(F.date_format("fetched_at", "yyyy-MM") == month)
-        new_lists, new_links = merge_friend_lists(lists, links, fsrc.latest_lists(batch))
-        table.commit(key, {"lists": new_lists, "links": new_links})
-        lists, links = table.version("lists", LIST_STATE, key), table.version("links", LINK_STATE, key)
-    return links.select("user_id", "friend_id", "list_fetched_at")
+    table = StandingTable(spark, root, "user_id")
+    month_of = F.trunc("fetched_at", "month")
+    pending = [(key, month) for key, month in _batches(responses, month_of).items() if key not in table.merged]
+    for i in range(0, len(pending), months_per_commit):
+        keys, months = zip(*pending[i:i + months_per_commit], strict=True)
+        after = (max(months) + dt.timedelta(days=31)).replace(day=1)
+        rows = responses.filter(_fetched_between(min(months), after) & month_of.isin(*months))
+        batch = materialize(fsrc.latest_lists(rows), "friend-lists")
+        touched = table.touched(batch)
+        lists, links = merge_friend_lists(table.read("lists", LIST_STATE, touched), table.read("links", LINK_STATE, touched), batch)
+        table.commit(list(keys), touched, {"lists": lists, "links": links})
+    return table.read("links", LINK_STATE).select("user_id", "friend_id", "list_fetched_at")
 
 
 def friend_links_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,62 +1,75 @@
-"""Standing tables updated batch by batch.
-
-Each merged batch writes a complete new version of the table under
-``{root}/{table}/batch={key}`` and then appends its key to a small commit
-log at ``{root}/_commits``. The current table is the version of the last
-committed key. A batch whose key is already in the log is skipped, so
-re-running a batch, or the whole sequence, changes nothing, and a job that
-stopped part-way resumes at the first batch not yet committed. Writing full
-versions keeps every step a plain overwrite-free Parquet write; old
-versions can be removed by the operator once no reader needs them.
+"""Standing tables updated batch by batch, of which each batch rewrites only a part.
+
+A table's rows are dealt into a fixed number of buckets by a key. Merging a
+batch reads the buckets that hold its keys, writes them anew under
+``{root}/{table}/{batch}/bucket={n}``, and then appends to the log at
+``{root}/_log`` which batch now holds each of them. The other buckets stay
+where they are, so the work follows the batch and not the table. No written
+file is ever replaced once it is logged; a job that stopped part-way goes on
+at the first batch not in the log, and merging a logged batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
-                           T.StructField("step", T.LongType())])
+# One row for each merged batch, and one for each bucket that it wrote; ``version`` is null where a bucket got empty.
+LOG_SCHEMA = "step long, batch string, buckets int, table string, bucket int, version string"
 
 
 class StandingTable:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    """Tables below ``root`` that are merged together, dealt into ``buckets`` buckets by the column ``key``.
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
+    Choose as many buckets as make each fit one task. A table keeps the
+    number that it was made with.
+    """
 
-    def committed(self) -> list[str]:
-        """Keys of committed batches in commit order (one row per batch)."""
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+        self.merged: list[str] = []
+        self.places: dict[str, dict[int, str | None]] = {}
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            log = spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log").orderBy("step").collect()
         except AnalysisException:
-            return []
-        return [r["batch"] for r in log.orderBy("step").select("batch").collect()]
+            return
+        for row in log:
+            self.buckets = row.buckets
+            if row.table is None:
+                self.merged.append(row.batch)
+            else:
+                self.places.setdefault(row.table, {})[row.bucket] = row.version
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def current(self, table: str, schema: T.StructType, keys: list[str] | None = None) -> DataFrame | None:
-        """The table as of the last committed batch (``keys`` saves re-reading the log)."""
-        keys = self.committed() if keys is None else keys
-        if not keys:
-            return None
-        return self.version(table, schema, keys[-1])
+    def touched(self, batch: DataFrame) -> list[int]:
+        """Buckets that the rows of a batch belong to."""
+        return [row[0] for row in batch.select(self.bucket()).distinct().collect()]
 
-    def version(self, table: str, schema: T.StructType, key: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/batch={key}")
+    def read(self, table: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
+        """The table as merged so far, or only some of its buckets."""
+        paths = [f"{self.root}/{table}/{version}/bucket={bucket}" for bucket, version in self.places.get(table, {}).items()
+                 if version and (only is None or bucket in only)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def commit(self, key: str | list[str], tables: dict[str, DataFrame]) -> str:
-        """Write the new version under the last key, then log every key it covers.
+    def commit(self, batches: list[str], touched: list[int], tables: dict[str, DataFrame]) -> None:
+        """Write the touched buckets of each table anew and log all ``batches`` that they now hold.
 
-        Several batches may be merged into one version (a backlog caught up
-        in one pass); each is logged, so each is still applied exactly once.
+        Several batches may be merged into one version; each is logged, so
+        each is still applied once.
         """
-        keys = [key] if isinstance(key, str) else list(key)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={keys[-1]}")
-        steps = len(self.committed())
-        entry = self.spark.createDataFrame([(k, steps + i) for i, k in enumerate(keys)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return keys[-1]
+        version, step = batches[-1], len(self.merged)
+        log = [(step + i, batch, self.buckets, None, None, None) for i, batch in enumerate(batches)]
+        for name, rows in tables.items():
+            path = f"{self.root}/{name}/{version}"
+            rows.withColumn("bucket", self.bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+            written = self.spark.read.schema(T.StructType(rows.schema.fields).add("bucket", T.IntegerType())).parquet(path)
+            kept = {row.bucket for row in written.select("bucket").distinct().collect()}
+            places = {bucket: version if bucket in kept else None for bucket in touched}
+            self.places.setdefault(name, {}).update(places)
+            log += [(step + len(batches) - 1, version, self.buckets, name, *place) for place in places.items()]
+        self.spark.createDataFrame(log, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self.merged += batches

@@ -1,33 +1,29 @@
 """Quality rules: how far a document's histograms lie from those of its language.
 
 A document is compared with its language twice, by the classes of its
-characters and by how often it uses the language's most common words. The
-measure is the Jensen-Shannon distance (0: alike, 1: nothing in common).
-References are summed over every document of the language. Short texts give
-rough histograms, so texts below a guard length skip the comparison.
+characters and by how often it uses the language's most common words, which
+are learnt from the same corpus. The measure is the Jensen-Shannon distance
+(0: alike, 1: nothing in common). References are summed over every document of
+the language. Short texts give rough histograms, so texts below a guard length
+skip the comparison.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditorium.llm.text import byte_rows, window_hashes, word_hashes
 from auditorium.session import ship_package
 
-# The most common words of each language; a language without a list is judged by characters alone.
-COMMON_WORDS = {
-    "en": "the of and to a in is that for it was on with as be at by this from or what",
-    "fr": "le la les de des et un une en du que est pour dans qui pas sur au avec",
-    "de": "der die und in den von zu das mit sich auf für ist im dem nicht ein eine als",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo",
-}
-OTHER = ""  # reference of every language without a word list, summed over all documents
+N_COMMON = 20  # common words of each language
+FLUSH_WORDS = 500_000  # counts that a task holds before it hands them on
 
 SPACES = b" \t\n\r\x0b\x0c"
 CONTINUATION = bytes(range(0x80, 0xC0))  # bytes after the first of a UTF-8 character
@@ -91,57 +87,79 @@ def base_measures(text: bytes, words: list[bytes]) -> tuple[int, int, int, int,
             len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words))
 
 
-def _word_lists(common_words: dict[str, str]) -> dict[str, list[bytes]]:
-    return {OTHER: []} | {lang: words.encode().split() for lang, words in common_words.items()}
+@dataclass
+class Reference:
+    """Histograms of a language: its character classes, and its common words with all others last."""
 
+    common: list[bytes]
+    chars: np.ndarray
+    words: np.ndarray
 
-def language_references(docs: DataFrame, common_words: dict[str, str] = COMMON_WORDS
-                        ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Character and word histograms of each listed language, summed over all documents.
+    def distances(self, text: bytes, words: list[bytes]) -> tuple[float, float]:
+        chars, used = histograms(text, words, self.common)
+        return js_distance(chars, self.chars), js_distance(used, self.words)
 
-    The result has one entry per word list, whatever the number of documents
-    or of languages among them.
-    """
-    lists = _word_lists(common_words)
 
+def language_references(docs: DataFrame, n_common: int = N_COMMON, min_words: int = 1_000) -> dict[str, Reference]:
+    """References of every language with at least ``min_words`` words, summed over all its documents.
+
+    Words are counted over the whole corpus, and each language keeps its
+    ``n_common`` most common ones (ties: byte order). Only these counts reach
+    the driver, some thirty a language.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, list[np.ndarray]] = defaultdict(list)
+        counts: Counter = Counter()  # (lang, part, word or class): times; part 0 holds all words of a language together
+
+        def batch_of_counts() -> pa.RecordBatch:
+            langs, parts, values = zip(*counts, strict=True) if counts else ((), (), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(parts, pa.int32()), pa.array(values, pa.binary()),
+                 pa.array(counts.values(), pa.int64())], names=["lang", "part", "value", "n"])
+
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), byte_rows(batch, "text"), strict=True):
-                text = text or b""
-                key = lang if lang in lists else OTHER
-                found = histograms(text, text.lower().split(), lists[key])
-                for name, sizes in {key: found, OTHER: (found[0], np.zeros(1, int))}.items():
-                    sums[name] = [a + b for a, b in zip(sums[name], sizes, strict=True)] if sums[name] else [*sizes]
-        yield pa.RecordBatch.from_pylist(
-            [{"lang": k, "part": part, "place": i, "n": int(n)} for k, parts in sums.items()
-             for part, counts in enumerate(parts) for i, n in enumerate(counts)],
-            schema=pa.schema([("lang", pa.string()), ("part", pa.int32()), ("place", pa.int32()), ("n", pa.int64())]))
-
-    counted = docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(
-        count, "lang string, part int, place int, n long")
-    references = {lang: (np.zeros(_CLASSES - 1), np.zeros(len(words) + 1)) for lang, words in lists.items()}
-    for row in counted.groupBy("lang", "part", "place").agg(F.sum("n").alias("n")).collect():
-        references[row.lang][row.part][row.place] = row.n
-    return references
-
-
-def quality_rules(docs: DataFrame, *, common_words: dict[str, str] = COMMON_WORDS,
-                  max_char_distance: float = 0.3, max_word_distance: float = 0.28, guard_words: int = 80,
+                words = (text or b"").lower().split()
+                counts[lang, 0, b""] += len(words)
+                for word, n in Counter(words).items():
+                    counts[lang, 1, word] += n
+                for number, n in enumerate(histograms(text or b"", [], [])[0].tolist()):
+                    counts[lang, 2, bytes([number])] += n
+                if len(counts) > FLUSH_WORDS:
+                    yield batch_of_counts()
+                    counts.clear()
+        yield batch_of_counts()
+
+    counted = docs.filter("lang is not null").select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(
+        count, "lang string, part int, value binary, n long").groupBy("lang", "part", "value").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("n"), "value"))
+    found: dict[str, dict] = defaultdict(lambda: {0: {}, 1: {}, 2: {}})
+    for row in counted.withColumn("place", place).filter(F.col("place") <= max(n_common, _CLASSES)).collect():
+        if row.part != 1 or row.place <= n_common:
+            found[row.lang][row.part][bytes(row.value)] = row.n
+    return {lang: Reference([*parts[1]], np.array([parts[2].get(bytes([i]), 0) for i in range(_CLASSES - 1)]),
+                            np.array([*parts[1].values(), parts[0][b""] - sum(parts[1].values())]))
+            for lang, parts in found.items() if parts[0][b""] >= min_words}
+
+
+def quality_rules(docs: DataFrame, *, n_common: int = N_COMMON, min_reference_words: int = 1_000,
+                  max_char_distance: float = 0.3, max_word_distance: float = 0.4, guard_words: int = 80,
                   min_words: int = 20, max_repeated_percent: int = 30) -> DataFrame:
     """Measure every document of ``docs`` (doc_id, text, lang) and decide whether to keep it.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than ``max_repeated_percent`` percent of them in repeated passages. Other
     texts of at least ``guard_words`` words are dropped when their character
-    or common-word histogram is farther from the language's than allowed.
-
-    A null text counts as empty and fails. A null or unlisted language is
-    judged by characters against all documents. Repeated rows are judged one
-    by one, other columns are left out, and an empty table gives no rows.
+    or common-word histogram is farther from that of their language, as found
+    in ``docs``, than allowed.
+
+    A null text counts as empty and fails. A text without a language is
+    compared with the nearest one. In a language of fewer than
+    ``min_reference_words`` words there is nothing to compare with, so its
+    texts pass. Repeated rows are judged one by one, other columns are left
+    out, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
-    lists, references = _word_lists(common_words), language_references(docs, common_words)
+    references = language_references(docs, n_common, min_reference_words)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,10 +168,9 @@ def quality_rules(docs: DataFrame, *, common_words: dict[str, str] = COMMON_WORD
                 text = text or b""
                 words = text.split()
                 measures = base_measures(text, words)
-                key = lang if lang in lists else OTHER
-                chars, used = histograms(text, text.lower().split(), lists[key])
-                by_chars = js_distance(chars, references[key][0])
-                by_words = js_distance(used, references[key][1]) if lists[key] else 0.0
+                near = [references[lang]] if lang in references else references.values() if lang is None else []
+                lower = text.lower().split()
+                by_chars, by_words = min((r.distances(text, lower) for r in near), key=sum, default=(0.0, 0.0))
                 failed = len(words) < min_words or 100 * measures[-1] > max_repeated_percent * len(words)
                 far = len(words) >= guard_words and (by_chars > max_char_distance or by_words > max_word_distance)
                 rows.append((*measures, by_chars, by_words, failed, not failed and not far))

@@ -1,8 +1,8 @@
 """From collected documents to a training mix, one written table per stage.
 
 Each stage reads all that the one before it kept, as a table with the columns
-of ``documents``. Documents without a doc_id are dropped by the first stage:
-later ones could not tell them apart.
+of ``documents``. The first stage drops documents without a doc_id, as later
+ones could not tell them apart, and keeps one row of each doc_id.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from auditorium.session import shared_dir
 from auditorium.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+MIN_ITEM_WORDS = 10  # the length of a benchmark passage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a doc_id that the quality rules accept."""
+    """Documents with a doc_id that the quality rules accept, each once."""
     docs = docs.filter("doc_id is not null")
     good = quality_rules(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(*COLUMNS)
+    return docs.join(good, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = benchmark_overlap(docs, read_table(spark, tables_dir, "benchmark")).filter(F.size("spans") > 0)
+    """Documents that hold no passage of the benchmark; items shorter than a passage are too common to tell."""
+    items = read_table(spark, tables_dir, "benchmark").filter(F.regexp_count("text", F.lit(r"\S+")) >= MIN_ITEM_WORDS)
+    found = benchmark_overlap(docs, items).filter(F.size("spans") > 0)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
 
 

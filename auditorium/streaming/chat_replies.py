@@ -4,9 +4,9 @@ Routing is stateless: each micro-batch is joined to the (broadcast) rule
 table and appended to an outbox keyed by update_id. The sink is idempotent:
 a batch drops repeated deliveries and any update already in the outbox, so a
 restart that replays a batch, or a copy of an update arriving in a later
-batch, never produces a second reply. The duplicate check reads only the
-outbox files whose update_id range overlaps the batch (Parquet min/max
-statistics), so it does not rescan the whole outbox.
+batch, never produces a second reply. The outbox is partitioned by ranges of
+update_id, and the duplicate check lists and reads only the ranges that the
+batch belongs to, however many replies the others hold.
 """
 
 from __future__ import annotations
@@ -38,9 +38,16 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def _read_outbox(spark: SparkSession, path: str) -> DataFrame | None:
+RANGE = "id_range"
+RANGE_IDS = 10_000_000  # consecutive update ids in one part of the outbox
+NO_ID = -1  # the part of replies without an update_id
+
+
+def answered(spark: SparkSession, outbox_path: str, ranges: list[int]) -> DataFrame | None:
+    """Update ids in the given ranges of the outbox, None if it holds none of them."""
+    parts = f"{outbox_path}/{RANGE}={{{','.join(map(str, ranges))}}}"
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema("update_id long").parquet(parts)
     except AnalysisException:
         return None
 
@@ -48,18 +55,18 @@ def _read_outbox(spark: SparkSession, path: str) -> DataFrame | None:
 def append_new_replies(batch: DataFrame, outbox_path: str) -> None:
     """Append the batch's replies whose update_id is not yet in the outbox."""
     spark = batch.sparkSession
-    # the batch is read twice (its id range, then the write), so keep it once
-    batch = batch.dropDuplicates(["update_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    id_range = F.coalesce(F.floor(F.col("update_id") / RANGE_IDS), F.lit(NO_ID)).alias(RANGE)
+    # the batch is read twice (its ranges, then the write), so keep it once
+    batch = batch.dropDuplicates(["update_id"]).select(*REPLY_COLUMNS, id_range).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bounds = batch.agg(F.min("update_id").alias("lo"), F.max("update_id").alias("hi")).collect()[0]
-        new = batch
-        existing = _read_outbox(spark, outbox_path)
-        if bounds["lo"] is None and existing is not None:
-            return  # without an outbox, an empty one is written for its readers
-        if existing is not None:
-            seen = existing.filter(F.col("update_id").between(bounds["lo"], bounds["hi"])).select("update_id")
-            new = batch.join(seen, "update_id", "left_anti")
-        new.select(*REPLY_COLUMNS).write.mode("append").parquet(outbox_path)
+        ranges = [row[0] for row in batch.select(RANGE).distinct().collect()]
+        if not ranges:  # an empty part, so that the outbox can be read
+            batch.drop(RANGE).write.mode("ignore").parquet(f"{outbox_path}/{RANGE}={NO_ID}")
+            return
+        seen = answered(spark, outbox_path, ranges)
+        new = batch if seen is None else batch.join(seen, "update_id", "left_anti")
+        # few files for each part, but more than one task where a part gets many replies
+        new.hint("rebalance", RANGE).write.mode("append").partitionBy(RANGE).parquet(outbox_path)
     finally:
         batch.unpersist()
 

@@ -116,3 +116,21 @@ def test_stream_resumes_when_more_files_arrive(spark, tables_dir, scratch_dir):
     batch = sorted(tuple(r) for r in routing.replies(msgs, rules).collect())
     assert 0 < first < len(batch)
     assert stream == batch
+
+
+def test_batch_reads_only_its_own_ranges_of_the_outbox(spark, scratch_dir, monkeypatch):
+    from auditorium.streaming import chat_replies
+    monkeypatch.setattr(chat_replies, "RANGE_IDS", 100)
+    outbox = f"{scratch_dir}/outbox"
+
+    def append(ids):
+        rows = [(i, 1, 2, 3, "r") for i in ids]
+        chat_replies.append_new_replies(spark.createDataFrame(rows, "update_id long, chat_id long, recipient_id long, rule_id long, reply string"), outbox)
+
+    append([5, 5, 99, 100, 950])
+    append([])
+    append([98, 99, 300])
+    assert sorted(r.update_id for r in spark.read.parquet(outbox).collect()) == [5, 98, 99, 100, 300, 950]
+    read = chat_replies.answered(spark, outbox, [0, 3, 7])
+    assert {path.split("id_range=")[1].split("/")[0] for path in read.inputFiles()} == {"0", "3"}
+    assert chat_replies.answered(spark, outbox, [7]) is None

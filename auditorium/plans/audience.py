@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ..functions.paging import expand_pages, page_count
 from ..operators import audience as aud
 from ..operators import overlap
-from ..session import job_dir
+from ..session import run_dir
 from ..sources import members as src
 from ..sources.json_body import is_object
 from ..tables import read_table, spread
@@ -77,7 +77,7 @@ def read_members_table(spark: SparkSession, path: str) -> DataFrame:
 
 def member_pages_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest job: parse, deduplicate and write members; return the written table."""
-    out_dir = out_dir or job_dir(spark, "member_pages_ingest", tables_dir)
+    out_dir = out_dir or run_dir(spark, "member_pages_ingest", tables_dir)
     paths = ingest_member_pages(member_pages(spark, tables_dir), out_dir)
     return read_members_table(spark, paths["members"])
 
@@ -145,7 +145,7 @@ def audience_comparison(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Writing the cohort table cuts the lineage: the six reports read it
     instead of re-parsing the pages six times.
     """
-    out_dir = out_dir or job_dir(spark, "audience_comparison", tables_dir)
+    out_dir = out_dir or run_dir(spark, "audience_comparison", tables_dir)
     paths = ingest_member_pages(member_pages(spark, tables_dir), f"{out_dir}/ingest")
     members = read_members_table(spark, paths["members"])
     (aud.cohorts(members, GROUP_A, GROUP_B).write.mode("overwrite")

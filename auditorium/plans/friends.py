@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..operators import audience as aud
 from ..operators import graph, neighbours
-from ..session import job_dir
+from ..session import run_dir
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
 from ..tables import read_table, spread
@@ -37,7 +37,7 @@ def friend_responses_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     """Ingest job: write the links table and the per-user status table, and
     return the status table. Both are overwritten, so a re-run on the same
     input leaves them unchanged."""
-    out_dir = out_dir or job_dir(spark, "friend_responses_ingest", tables_dir)
+    out_dir = out_dir or run_dir(spark, "friend_responses_ingest", tables_dir)
     raw = responses(spark, tables_dir)
     src.friend_links(src.latest_lists(raw)).select("user_id", "friend_id") \
         .write.mode("overwrite").parquet(f"{out_dir}/links")
@@ -118,7 +118,7 @@ def build_friendship_graph(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def friendship_graph_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return build_friendship_graph(spark, tables_dir, out_dir or job_dir(spark, "friendship_graph", tables_dir))
+    return build_friendship_graph(spark, tables_dir, out_dir or run_dir(spark, "friendship_graph", tables_dir))
 
 
 EDGE_CSV_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
@@ -128,7 +128,7 @@ EDGE_CSV_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
 def net_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the cohort's undirected edges as CSV (header user_id,friend_id, no
     index column) and return the file read back with a declared schema."""
-    path = f"{out_dir or job_dir(spark, 'net_csv', tables_dir)}/net_csv"
+    path = f"{out_dir or run_dir(spark, 'net_csv', tables_dir)}/net_csv"
     edges = undirected_edges(spark, tables_dir).select(
         F.col("src").alias("user_id"), F.col("dst").alias("friend_id"))
     write_csv(edges, path)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ..functions.links import photo_path as build_path
 from ..operators import media
-from ..session import job_dir, materialize
+from ..session import job_dir, materialize, run_dir
 from ..sources import photos as src
 from ..sources.fetch import FETCH_SCHEMA, fetch_photos
 from ..tables import read_table, spread
@@ -55,7 +55,7 @@ def album_manifest_build(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Manifest job: parse the listings once into a photos table, then write
     the manifest, the photos without any rendition and the photos of albums
     missing from the album table; return the manifest."""
-    out_dir = out_dir or job_dir(spark, "album_manifest", tables_dir)
+    out_dir = out_dir or run_dir(spark, "album_manifest", tables_dir)
     load_photos(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/photos")
     photos = spark.read.parquet(f"{out_dir}/photos")
     albums = load_albums(spark, tables_dir)
@@ -82,7 +82,7 @@ def album_ref(spark: SparkSession, tables_dir: str) -> DataFrame:
 def album_requests_resolve(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve job: write the request statuses (malformed and unknown ones set
     aside) and one download plan listing each requested manifest photo once."""
-    out_dir = out_dir or job_dir(spark, "album_requests", tables_dir)
+    out_dir = out_dir or run_dir(spark, "album_requests", tables_dir)
     requests = read_table(spark, tables_dir, "album_requests")
     albums = load_albums(spark, tables_dir)
     manifest_rows = load_manifest(spark, tables_dir)

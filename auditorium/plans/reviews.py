@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +11,7 @@ from ..functions.sentiment import CLASSES
 from ..functions.text import clean_text, split_sentences
 from ..operators import reviews as rv
 from ..operators.scoring import Scorer, TrainedScorer, punctuation_scorer
-from ..session import job_dir
+from ..session import job_dir, run_dir
 from ..sources import review_html as src
 from ..sources.csv_files import read_csv, write_csv
 from ..tables import read_table, spread
@@ -76,7 +77,7 @@ def extract_reviews(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
 
 
 def review_pages_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    paths = extract_reviews(spark, tables_dir, out_dir or job_dir(spark, "review_extract", tables_dir))
+    paths = extract_reviews(spark, tables_dir, out_dir or run_dir(spark, "review_extract", tables_dir))
     return spark.read.parquet(paths["reviews"])
 
 
@@ -108,26 +109,43 @@ def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trained_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> TrainedScorer:
-    """The scorer saved in ``model_dir``, or one fitted now on the labelled training texts.
+    """The scorer saved in ``model_dir``, by default the one last trained for these tables.
 
-    No review is among those texts, so every review is scored by a model that never saw its mark.
+    Where none is saved yet it is fitted on the labelled training texts and
+    saved. No review is among those texts, so every review is scored by a
+    model that never saw its mark. After new labels arrive, run
+    ``sentiment_model_holdout`` to train anew.
     """
     if model_dir:
         return TrainedScorer.load(model_dir)
+    saved = saved_model(spark, tables_dir)
+    try:
+        return TrainedScorer.load(saved)
+    except AnalysisException:
+        scorer = fit_scorer(spark, tables_dir)
+        scorer.save(saved)
+        return scorer
+
+
+def saved_model(spark: SparkSession, tables_dir: str) -> str:
+    return f"{job_dir(spark, 'sentiment_model', tables_dir)}/model"
+
+
+def fit_scorer(spark: SparkSession, tables_dir: str) -> TrainedScorer:
     return TrainedScorer.fit(labelled_texts(spark, tables_dir).filter("split = 'train'"))
 
 
 def sentiment_model_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Training job: fit the sentence model on the training texts, save it to
-    ``out_dir/model`` for the scoring job, and return the scores of the held-out texts.
+    """Training job: fit the sentence model on the training texts, save it for the
+    scoring job (to ``out_dir/model`` if given), and return the scores of the held-out texts.
 
     ``out_dir/accuracy`` gets the share of labelled held-out texts that the
     model gets right, beside that of always guessing the commonest training label.
     """
-    out_dir = out_dir or job_dir(spark, "sentiment_model", tables_dir)
     texts = labelled_texts(spark, tables_dir)
-    scorer = trained_scorer(spark, tables_dir)
-    scorer.save(f"{out_dir}/model")
+    scorer = fit_scorer(spark, tables_dir)
+    scorer.save(f"{out_dir}/model" if out_dir else saved_model(spark, tables_dir))
+    out_dir = out_dir or run_dir(spark, "sentiment_holdout", tables_dir)
     held_out = texts.filter("split = 'test'").withColumnRenamed("text_id", "review_id")
     scores = rv.review_scores(held_out, scorer, ["label"], split_sentences)
     scores.select(F.col("review_id").alias("text_id"), F.col("label").cast("int"), *CLASSES, "result") \
@@ -153,7 +171,7 @@ def sentence_split_abbreviations(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def score_sentences(spark: SparkSession, tables_dir: str, scorer: Scorer | None = None) -> DataFrame:
-    """Logits of every review sentence, from a model fitted on the labelled texts unless ``scorer`` is given."""
+    """Logits of every review sentence, from the model trained on the labelled texts unless ``scorer`` is given."""
     return (scorer or trained_scorer(spark, tables_dir))(review_sentences(spark, tables_dir))
 
 
@@ -206,9 +224,9 @@ def score_reviews(spark: SparkSession, reviews_path: str, out_dir: str, scorer:
 
 def review_sentiment_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              scorer: Scorer | None = None) -> DataFrame:
-    """Scoring job: extract the reviews, score them (by a model fitted on the
+    """Scoring job: extract the reviews, score them (by the model trained on the
     labelled texts unless ``scorer`` is given) and return the written table."""
-    out_dir = out_dir or job_dir(spark, "review_sentiment", tables_dir)
+    out_dir = out_dir or run_dir(spark, "review_sentiment", tables_dir)
     paths = extract_reviews(spark, tables_dir, f"{out_dir}/extract")
     scorer = scorer or trained_scorer(spark, tables_dir)
     return spark.read.parquet(score_reviews(spark, paths["reviews"], out_dir, scorer))
@@ -218,7 +236,7 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
     """Report job over the scored table: writes the correlation matrix, counts
     by film and mark, by film and label, and the mark-label cross count, and
     returns the summary statistics of the five report columns."""
-    out_dir = out_dir or job_dir(spark, "review_report", tables_dir)
+    out_dir = out_dir or run_dir(spark, "review_report", tables_dir)
     scored = review_sentiment_scoring(spark, tables_dir, f"{out_dir}/scoring")
     rv.correlation_matrix(scored, REPORT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/correlation")
     rv.count_by(scored, ["film_id", "mark"], "reviews").write.mode("overwrite").parquet(f"{out_dir}/marks_by_film")
@@ -234,7 +252,7 @@ def review_sentiment_report(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def reviews_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the scored reviews as CSV (header, no index) and read them back."""
-    out_dir = out_dir or job_dir(spark, "reviews_csv", tables_dir)
+    out_dir = out_dir or run_dir(spark, "reviews_csv", tables_dir)
     path = f"{out_dir}/reviews_csv"
     scored = review_sentiment_scoring(spark, tables_dir, f"{out_dir}/scoring", punctuation_scorer)
     write_csv(scored.select(*SCORED_COLUMNS), path)

@@ -65,6 +65,14 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return "/".join([shared_dir(spark), "auditorium", job, key])
 
 
+def run_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """A new output folder for one run of a job that writes its results whole.
+
+    What an earlier run returned may still be read, so its files stay.
+    """
+    return f"{job_dir(spark, job, tables_dir)}/{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[int] = set()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

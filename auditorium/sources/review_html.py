@@ -26,6 +26,9 @@ GOOD_VOTE_ID = r"li_good_.*_a"
 BAD_VOTE_ID = r"li_bad.*_a"
 # Elements of HTML that never have an end tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements of HTML whose start ends an open paragraph.
+ENDS_PARAGRAPH = {"address", "blockquote", "div", "dl", "form", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "ol", "p", "pre",
+                  "table", "ul"}
 
 PAGE_SCHEMA = (
     "film_id bigint, page_no int, fetched_at timestamp_ntz, has_counter boolean, counter_text string, "
@@ -41,7 +44,8 @@ class ReviewPageParser(HTMLParser):
     """Single-pass extraction of review blocks and the review counter.
 
     An end tag also closes the elements left open inside it, and a review
-    block may hold further blocks; each has its own title, text and votes.
+    block may hold further blocks; each has its own title, text and votes. A
+    paragraph left open ends where the next one, a table or a list starts.
     """
 
     def __init__(self):
@@ -63,6 +67,8 @@ class ReviewPageParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs_list):
         attrs = dict(attrs_list)
+        if tag in ENDS_PARAGRAPH:
+            self.handle_endtag("p")
         text: list[str] = []
         kept = False
         if tag == "li":

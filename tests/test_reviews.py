@@ -192,3 +192,19 @@ def test_reports_write_nothing(spark, tables_dir):
                    friends.graph_adjacency, friends.isolated_members):
         report(spark, tables_dir).collect()
     assert files() == before
+
+
+def test_unclosed_title_ends_at_the_next_paragraph_or_table():
+    for rest in ("<p>Other</p><table><td>Body</td></table>", "<table><td>Body</td></table>", "<p>Other<table>Body</table>"):
+        _, _, blocks = parse_review_page(f'<div class="reviewItem"><p class="sub_title">One <b>two</b>{rest}</div>')
+        assert [(b["title"], b["text"]) for b in blocks] == [("One two", "Body")]
+
+
+def test_scoring_reuses_the_trained_model_and_keeps_earlier_results(spark, tables_dir, monkeypatch):
+    from auditorium.operators.scoring import TrainedScorer
+    from auditorium.plans import reviews as review_plans
+    first = review_plans.review_sentiment_scoring(spark, tables_dir)
+    monkeypatch.setattr(TrainedScorer, "fit", None)  # a second fit would fail
+    second = review_plans.review_sentiment_scoring(spark, tables_dir)
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert sorted(first.select("review_id", "result").collect()) == sorted(second.select("review_id", "result").collect())

@@ -87,14 +87,10 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     def page(record: str) -> Column:
         return F.regexp_extract(record, r"(-?\d+)>$", 1).try_cast("long")
 
-    records = read_archives(spark, path).select(
-        page("record_id").alias("page_id"), "type", page("refers_to").alias("refers_to"),
-        F.octet_length("payload").cast("long").alias("bytes"), sha1_base32(F.col("payload")).alias("digest")).checkpoint()
-    kept = records.filter("type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("bytes").alias("kept_bytes"), F.max("digest").alias("kept_digest"))
-    return records.join(kept, "refers_to", "left").select(
-        "page_id", F.coalesce("kept_bytes", "bytes").alias("payload_bytes"),
-        F.coalesce("kept_digest", "digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
+    stored = F.when(F.col("type") == "revisit", F.substring_index("digest", ":", -1)).otherwise(sha1_base32(F.col("payload")))
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), F.col("full_bytes").alias("payload_bytes"), stored.alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

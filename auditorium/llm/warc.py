@@ -22,9 +22,9 @@ from auditorium.session import materialize, shared_dir, ship_package
 VERSION = b"WARC/1.0\r\n"
 HEAD_END = b"\r\n\r\n"
 RECORD_END = "\r\n\r\n"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 BLOCK_BYTES = 8 << 20
-_STEP = 1 << 16  # bytes read at a time to find the end of a record's header
+_STEP = 1 << 10  # bytes looked at in one go to find the end of a record's header
 _BATCH_BYTES = 8 << 20
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*(.*?)[ \t]*$", re.M)
 
@@ -41,7 +41,8 @@ def write_archives(pages: DataFrame, path: str, *, least_bytes: int = 0, date: s
     """Write one record per row of ``pages`` (page_id, url, html) as WARC files in the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
-    with the largest page_id is kept as a response and the others refer to it.
+    with the largest page_id is kept as a response and the others refer to it;
+    their HTTP header still gives the length of the full payload.
     A null html is an empty payload. Line breaks in a url become spaces. Rows
     that repeat the largest page_id are all responses, as are those without
     page_id; other columns are left out.
@@ -54,7 +55,8 @@ def write_archives(pages: DataFrame, path: str, *, least_bytes: int = 0, date: s
     # written first: where few pages repeat, its size tells Spark to leave the pages where they are
     page = page.join(materialize(copies, "equal-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("page_id") < F.col("kept"), F.lit(False))
-    body = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("html")))
+    body = F.concat(F.lit(HTTP_HEAD), F.octet_length("html").cast("string"), F.lit(HEAD_END.decode()),
+                    F.when(revisit, "").otherwise(F.col("html")))
 
     def field(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), value if isinstance(value, Column) else F.lit(value), F.lit("\r\n"))
@@ -78,7 +80,22 @@ def _open(path: str) -> pa.NativeFile:
     return files.open_input_file(inner)
 
 
-def read_head(file: pa.NativeFile, at: int, size: int) -> tuple[dict[str, str], int, int] | None:
+class Block:
+    """A stretch of a file held in memory; bytes outside it are read from the file."""
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        self.file, self.start, self.data = file, start, file.read_at(end - start, start)
+
+    def read_at(self, n: int, at: int) -> bytes:
+        begin = at - self.start
+        return self.data[begin:begin + n] if 0 <= begin <= len(self.data) - n else self.file.read_at(n, at)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    return {k.decode().lower(): v.decode("utf-8", "replace") for k, v in _FIELD.findall(head.replace(b"\r\n", b"\n"))}
+
+
+def read_head(file: pa.NativeFile | Block, at: int, size: int) -> tuple[dict[str, str], int, int] | None:
     """Header fields of the record at ``at``, where its block starts and the next record; None if it is no record."""
     head = b""
     while HEAD_END not in head:
@@ -89,7 +106,7 @@ def read_head(file: pa.NativeFile, at: int, size: int) -> tuple[dict[str, str],
         if not head.startswith(VERSION[:len(head)]):
             return None
     head = head[:head.index(HEAD_END)]
-    fields = {k.decode().lower(): v.decode("utf-8", "replace") for k, v in _FIELD.findall(head.replace(b"\r\n", b"\n"))}
+    fields = _fields(head)
     length = fields.get("content-length", "")
     if not (length.isascii() and length.isdigit()):
         return None
@@ -103,11 +120,11 @@ def _chains(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             with _open(row["path"]) as file:
                 end = min(row["start"] + row["bytes"], row["length"])
-                data = file.read_at(end - row["start"] + len(VERSION) - 1, row["start"])
-                starts = [row["start"] + m.start() for m in re.finditer(re.escape(VERSION), data)]
+                block = Block(file, row["start"], min(end + len(VERSION) - 1, row["length"]))
+                starts = [row["start"] + m.start() for m in re.finditer(re.escape(VERSION), block.data)]
                 leaves: dict[int, int] = {}
                 for at in reversed(starts):
-                    if found := read_head(file, at, row["length"]):
+                    if found := read_head(block, at, row["length"]):
                         leaves[at] = leaves.get(found[2], found[2]) if found[2] < end else found[2]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["path"]] * len(leaves), pa.string()), pa.array(leaves.keys(), pa.int64()),
@@ -115,7 +132,8 @@ def _chains(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _RECORD = pa.schema([("path", pa.string()), ("at", pa.int64()), ("type", pa.string()), ("record_id", pa.string()),
-                     ("url", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("payload", pa.binary())])
+                     ("url", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("full_bytes", pa.int64()),
+                     ("payload", pa.binary())])
 
 
 def _records(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +143,16 @@ def _records(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, held, at = [], 0, row["at"]
             end = min((at // row["bytes"] + 1) * row["bytes"], row["length"])
             with _open(row["path"]) as file:
-                while at < end and (found := read_head(file, at, row["length"])):
+                block = Block(file, at, end)
+                while at < end and (found := read_head(block, at, row["length"])):
                     fields, body, following = found
-                    block = file.read_at(following - len(RECORD_END) - body, body)
-                    payload = block.partition(HEAD_END)[2] if block.startswith(b"HTTP/") else block
+                    content = block.read_at(following - len(RECORD_END) - body, body)
+                    http, _, payload = content.partition(HEAD_END) if content.startswith(b"HTTP/") else (b"", b"", content)
+                    full = _fields(http).get("content-length", "") if fields.get("warc-type") == "revisit" else str(len(payload))
                     rows.append({"path": row["path"], "at": at, "type": fields.get("warc-type"),
                                  "record_id": fields.get("warc-record-id"), "url": fields.get("warc-target-uri"),
                                  "refers_to": fields.get("warc-refers-to"), "digest": fields.get("warc-payload-digest"),
-                                 "payload": payload})
+                                 "full_bytes": int(full) if full.isascii() and full.isdigit() else None, "payload": payload})
                     held, at = held + len(payload), following
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
@@ -144,7 +164,8 @@ def read_archives(spark: SparkSession, path: str, *, block_bytes: int = BLOCK_BY
     """All records of the uncompressed WARC files in the folder ``path``.
 
     Returns path, at (offset in the file), type, record_id, url, refers_to,
-    digest and payload. A file is read up to its first broken record; a text
+    digest, full_bytes and payload. ``full_bytes`` is the payload's length, of
+    a revisit that of the page it saw (null if its header lacks it). A file is read up to its first broken record; a text
     inside a record that looks like another record is part of that record.
     """
     ship_package(spark)
@@ -167,4 +188,4 @@ def read_archives(spark: SparkSession, path: str, *, block_bytes: int = BLOCK_BY
     entries = reached.join(files, "path").filter("at < length").select("*", F.lit(block_bytes).alias("bytes"))
     return entries.repartition(blocks).mapInArrow(
         _records, "path string, at long, type string, record_id string, url string, refers_to string, digest string, "
-        "payload binary")
+        "full_bytes long, payload binary")

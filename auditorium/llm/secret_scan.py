@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditorium.llm.columns import let
+from auditorium.llm.columns import let, running
 from auditorium.llm.key_samples import labelled_sample
 
 # kind: pattern, group whose length is judged, least length
@@ -25,34 +26,28 @@ PATTERNS = {
 }
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+UUID = r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"  # random, but a name and no secret
 
 _LOW, _WIDTH = 32, 96  # printable ASCII, which holds every candidate character
 _LEAN = 10.0  # pseudo-pairs after each first character
+_FAR = 1 << 40  # behind the end of every text
 _SPAN = "array<struct<start:long,rank:int,kind:string,end:long,value:string>>"
 
 
 def pattern_spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Matches of a pattern, leftmost first and not overlapping, whose judged group is long enough.
 
-    Start and end count characters. Each gap between matches moves the next
-    start on by its length.
+    Start and end count characters. A match ends where the gaps and matches
+    up to it come to.
     """
     def place(found: Column) -> Column:
-        pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"),
+        lengths = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda gap, m: F.length(gap) + F.length(m))
+        pieces = F.arrays_zip(running(lengths, lambda a, b: a + b).alias("end"), found.alias("match"),
                               F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("judged"))
-        none = F.lit(None).cast(_SPAN)
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.coalesce(none, F.array().cast(_SPAN)).alias("spans"))
-
-        def step(state: Column, piece: Column) -> Column:
-            begin = state["at"] + F.length(piece["gap"])
-            end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                            end.alias("end"), piece["judged"].alias("value"))
-            kept = F.when(F.length(piece["judged"]) >= least, F.concat(state["spans"], F.array(span)))
-            return F.struct(end.cast("long").alias("at"), F.coalesce(kept, state["spans"]).cast(_SPAN).alias("spans"))
-
-        return F.when(F.size(found) > 0, F.aggregate(pieces, start, step, lambda s: s["spans"])).otherwise(
-            F.array().cast(_SPAN))
+        spans = F.transform(F.filter(pieces, lambda p: F.length(p["judged"]) >= least), lambda p: F.struct(
+            (p["end"] - F.length(p["match"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            p["end"].alias("end"), p["judged"].alias("value")))
+        return F.when(F.size(found) > 0, spans.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
@@ -63,6 +58,26 @@ def base_spans(text: Column) -> Column:
                                    for rank, (kind, rule) in enumerate(PATTERNS.items()))))
 
 
+def clear_of(base: Column, candidates: Column) -> Column:
+    """Candidates that overlap no base span.
+
+    Among all spans in order of start, such a candidate starts at or after
+    the furthest end of the base spans before it, and ends at or before the
+    start of the next one.
+    """
+    def sweep(spans: Column) -> Column:
+        def bounds(ordered: Column, edge: str, other: int, join: Callable[..., Column]) -> Column:
+            return running(F.transform(ordered, lambda s: F.when(s["rank"] < len(PATTERNS), s[edge]).otherwise(other)), join)
+
+        placed = F.arrays_zip(spans.alias("span"), bounds(spans, "end", 0, F.greatest).alias("from"),
+                              F.reverse(bounds(F.reverse(spans), "start", _FAR, F.least)).alias("to"))
+        clear = F.filter(placed, lambda p: (p["span"]["rank"] == len(PATTERNS)) & (p["from"] <= p["span"]["start"])
+                         & (p["to"] >= p["span"]["end"]))
+        return F.transform(clear, lambda p: p["span"])
+
+    return F.when((F.size(base) > 0) & (F.size(candidates) > 0), let(F.array_sort(F.concat(base, candidates)), sweep)).otherwise(candidates)
+
+
 def labelled_strings(docs: DataFrame) -> DataFrame:
     """Samples for models of one's own from every text: value, is_random.
 
@@ -128,13 +143,16 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
          .otherwise(0.0)).alias("sum"), code.alias("last")), lambda state: state["sum"])
 
 
-def find_secrets(docs: DataFrame, *, min_log_ratio: float = 8.0, ratios: list[float] | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, *, min_log_ratio: float = 8.0, min_per_char: float = 0.6,
+                 ratios: list[float] | None = None) -> DataFrame:
     """Spans of credentials in every text of ``docs`` (doc_id, text).
 
     Returns doc_id and ``spans``, an array of (start, rank, kind, end, value)
     in order of start. Kinds ``assign``, ``access`` and ``hex`` come from fixed
     patterns; ``random`` marks other strings of 16 or more characters whose
-    log-likelihood ratio reaches ``min_log_ratio``. Without ``ratios`` those
+    log-likelihood ratio, UUIDs in them left out, reaches ``min_log_ratio``
+    and ``min_per_char`` for each character, as long paths hold some unusual
+    pairs. Without ``ratios`` those
     of ``default_ratios`` hold, so findings don't depend on the other texts.
 
     A null text counts as empty and has no spans. Repeated rows are scanned
@@ -144,10 +162,10 @@ def find_secrets(docs: DataFrame, *, min_log_ratio: float = 8.0, ratios: list[fl
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def add(base: Column) -> Column:
-        rank = len(PATTERNS)
-        new = F.filter(pattern_spans(F.col("text"), RANDOM, rank, CANDIDATE, 0, 1), lambda s: (
-            ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-            & (log_ratio(s["value"], ratios) >= min_log_ratio))
+        candidates = pattern_spans(F.col("text"), RANDOM, len(PATTERNS), CANDIDATE, 0, 1)
+        new = let(candidates, lambda c: F.filter(clear_of(base, c), lambda s: let(
+            F.regexp_replace(s["value"], UUID, ""),
+            lambda v: log_ratio(v, ratios) >= F.greatest(F.lit(min_log_ratio), min_per_char * F.length(v)))))
         return F.array_sort(F.concat(base, new))
 
     return texts.select("doc_id", let(base_spans(F.col("text")), add).alias("spans"))

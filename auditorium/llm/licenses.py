@@ -107,8 +107,8 @@ def usual_notices() -> dict[str, list[str]]:
 
 
 TEMPLATES = usual_notices()
-# Words of notices that are too common elsewhere to look for.
-COMMON_WORDS = set("a above all and any are as at be by for form free in is it its may of on or other that the this to under use "
+# Words of notices that are too common elsewhere to look for, "mit" in German.
+COMMON_WORDS = set("0 a above all and any are as at be by for form free in is it its may mit of on or other that the this to under use "
                    "used which with without work you your".split())
 
 
@@ -192,8 +192,9 @@ def license_notices(docs: DataFrame, *, templates: dict[str, list[str]] = TEMPLA
         best = F.filter(scored, lambda s: s["dice"] >= min_dice)
         return F.filter(best, lambda s: ~F.exists(best, lambda o: o["dice"] > s["dice"]))
 
-    found_in = docs.filter(F.col("text").rlike(required_words([pairs for _, pairs in known], min_dice))).select(
-        "doc_id", F.explode(passages(F.col("text"))).alias("passage"))
+    required = required_words([pairs for _, pairs in known], min_dice)
+    found_in = docs.filter(F.col("text").rlike(required)).select(
+        "doc_id", F.explode(passages(F.col("text"))).alias("passage")).filter(F.col("passage").rlike(required))
     return found_in.select(
         "doc_id", "passage", F.explode(F.array_distinct(let(_pairs(F.col("passage")), compare))).alias("found")).select(
         "doc_id", "found.license", "passage", "found.dice")

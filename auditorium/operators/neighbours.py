@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 PIECE_SIZE = 1000
+SHARES = 16
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -87,18 +88,22 @@ def city_guesses(members: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce("friends_with_city", F.lit(0)).alias("friends_with_city"), (given / F.col("friends_with_city")).alias("share"))
 
 
-def invite_candidates(memberships: DataFrame, links: DataFrame, gone: DataFrame, k: int = 100) -> DataFrame:
+def invite_candidates(memberships: DataFrame, links: DataFrame, gone: DataFrame, k: int = 100, parts: int = 16) -> DataFrame:
     """Each group's ``k`` outsiders with the most friends among its members (ties: smaller id).
 
     ``memberships`` holds distinct (group_id, id); accounts in ``gone`` (id)
-    are never proposed. Counts per group and person are combined before the
-    shuffle, and memberships join them there, so no group meets in one task.
+    are never proposed. Links are dealt over ``parts`` tasks before they are
+    compared and again before they are counted, so a task's memory depends on
+    that number. The friends of one person in a group are counted by up to
+    ``SHARES`` tasks, and memberships join the counts, so no group meets in one task.
     """
-    friends = both_ways(links).distinct()
-    counted = friends.join(memberships, "id").select("group_id", F.col("friend_id").alias("id"), F.lit(1).alias("friend"))
-    inside = memberships.select("group_id", "id", F.lit(None).cast("int").alias("friend"))
-    outsiders = counted.unionByName(inside).groupBy("group_id", "id").agg(
-        F.count("*").alias("rows"), F.count("friend").alias("friends")).filter("rows = friends").drop("rows")
+    friends = both_ways(links).repartition(parts, "id", "friend_id").distinct()
+    share = F.pmod(F.xxhash64("id"), F.lit(SHARES))
+    counted = (friends.join(memberships, "id").select("group_id", F.col("friend_id").alias("id"), share.alias("share"))
+               .repartition(parts, "group_id", "id", "share").groupBy("group_id", "id", "share").agg(F.count("*").alias("friends")))
+    inside = memberships.select("group_id", "id", F.lit(None).cast("bigint").alias("friends"))
+    outsiders = counted.drop("share").unionByName(inside).repartition(parts, "group_id", "id").groupBy("group_id", "id").agg(
+        F.sum("friends").alias("friends"), F.bool_and(F.col("friends").isNotNull()).alias("outside")).filter("outside").drop("outside")
     first = ranked(outsiders.join(gone, "id", "left_anti"), ["group_id"], [F.desc("friends"), F.asc("id")], k)
     joined = memberships.groupBy("id").agg(F.count("*").alias("other_groups"))
     return first.join(joined, "id", "left").select(

@@ -11,9 +11,12 @@ from ..operators import graph, neighbours
 from ..session import run_dir
 from ..sources import friends as src
 from ..sources.csv_files import read_edges_csv, write_csv
-from ..tables import read_table, spread
+from ..tables import read_table, splits, spread
 from .audience import GROUP_A, GROUP_B, MEMBER_ATTRIBUTES_SQL, MEMBERS_SQL, load_members, member_attributes
 
+# Stored lists are compact: the links of one split of the table fill many tasks.
+PARTS_PER_SPLIT = 16
+
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "friend_responses"))
@@ -171,7 +174,8 @@ def group_invite_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = load_members(spark, tables_dir)
     deleted = src.lookup_status(responses(spark, tables_dir)).filter("status = 'deleted'").select(F.col("user_id").alias("id"))
     gone = members.filter("deactivated").select("id").union(deleted)
-    return neighbours.invite_candidates(members.select("group_id", "id"), all_links(spark, tables_dir), gone)
+    parts = PARTS_PER_SPLIT * splits(read_table(spark, tables_dir, "friend_responses"))
+    return neighbours.invite_candidates(members.select("group_id", "id"), all_links(spark, tables_dir), gone, parts=parts)
 
 
 def private_profile_share(spark: SparkSession, tables_dir: str) -> DataFrame:

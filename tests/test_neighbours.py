@@ -71,3 +71,13 @@ def test_invitations(spark):
         spark.createDataFrame(list(memberships), "group_id string, id long"), spark.createDataFrame(links, "user_id long, friend_id long"),
         spark.createDataFrame([(i,) for i in gone], "id long"), 5)
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_links_are_dealt_over_the_given_tasks(spark):
+    members = spark.createDataFrame([("a", i) for i in range(1, 41)], "group_id string, id long")
+    # 100 has every member as a friend, named from both sides; 101 has one.
+    links = spark.createDataFrame([(i, 100) for i in range(1, 41)] + [(100, 7), (101, 7)], "user_id long, friend_id long")
+    found = neighbours.invite_candidates(members, links, spark.createDataFrame([], "id long"), parts=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 5), REPARTITION_BY_NUM") == 3  # before links are compared, counted in shares and added up
+    assert sorted((r["rank"], r["id"], r["friends"]) for r in found.collect()) == [(1, 100, 40), (2, 101, 1)]

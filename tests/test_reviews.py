@@ -2,11 +2,13 @@ import datetime as dt
 import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from auditorium.functions.sentiment import sentiment_label, softmax
 from auditorium.functions.text import clean_text, sentences
 from auditorium.operators import reviews as rv
+from auditorium.plans import reviews as review_plans
 from auditorium.sources.review_html import parse_review_page, parse_review_pages, review_blocks
 
 # A made-up review page: nested divs, entities, <br>, a missing title, both votes styled.
@@ -61,6 +63,14 @@ def test_pages_are_parsed_once_and_in_small_batches(spark):
     assert re.findall(r"\w*(?:Pandas|Arrow|Python)\w*", plan) == ["BatchEvalPython"]
 
 
+@pytest.mark.parametrize("report", [
+    review_plans.review_total_check,
+])
+def test_reports_read_few_pages_at_a_time(spark, tables_dir, report):
+    plan = report(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"\w*(?:Pandas|Arrow|Python)\w*", plan)) == {"BatchEvalPython"}
+
+
 def test_text_functions(spark):
     df = spark.createDataFrame([("a\n\tb\xa0c\r",), ("  One. Two!  Three?Four…  five  ",), ("   ",), (None,)],
                                "t string")

@@ -66,6 +66,7 @@ def test_pages_are_parsed_once_and_in_small_batches(spark):
 @pytest.mark.parametrize("report", [
     review_plans.review_total_check,
     review_plans.review_sentences,
+    review_plans.marks_by_film,
 ])
 def test_reports_read_few_pages_at_a_time(spark, tables_dir, report):
     plan = report(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()

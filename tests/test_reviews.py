@@ -69,6 +69,7 @@ def test_pages_are_parsed_once_and_in_small_batches(spark):
     review_plans.marks_by_film,
     review_plans.score_sentences,
     review_plans.review_pages_rejects,
+    review_plans.mark_result_confusion,
 ])
 def test_reports_read_few_pages_at_a_time(spark, tables_dir, report):
     plan = report(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
